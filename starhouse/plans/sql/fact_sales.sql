@@ -1,0 +1,30 @@
+-- fact_sales: one row per kept sale and sale type of its code, keyed gaplessly from 0.
+WITH d AS (
+  SELECT *, CASE WHEN regexp_matches(saleDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN TRY_CAST(substr(saleDate, 1, 10) AS DATE) END AS sale_day
+  FROM sales_history),
+s AS (
+  SELECT * EXCLUDE (rn, salesTypeCode, salesTypeDsc),
+         coalesce(salesTypeCode, 'Not Applicable') AS salesTypeCode,
+         coalesce(salesTypeDsc, 'Not Applicable') AS salesTypeDsc
+  FROM (SELECT *, row_number() OVER (PARTITION BY salesHistoryKey ORDER BY arrival_seq) AS rn
+        FROM d WHERE sale_day > DATE '1980-01-01')
+  WHERE rn = 1),
+t AS (
+  SELECT salesTypeCode, salesTypeDsc, row_number() OVER (ORDER BY min(arrival_seq)) AS salesTypeKey
+  FROM s GROUP BY salesTypeCode, salesTypeDsc),
+c AS (
+  SELECT CAST(replace(saleDateKey, ',', '') AS BIGINT) AS saleDateKey, CAST(saleDate AS DATE) AS saleDate
+  FROM sale_calendar)
+SELECT DATE '2024-04-01' AS etlDate,
+       CAST(row_number() OVER (ORDER BY s.arrival_seq, t.salesTypeKey, c.saleDateKey) - 1 AS BIGINT)
+         AS salesHistorySurKey,
+       s.salesHistoryKey,
+       CASE WHEN regexp_matches(trim(s.realEstatePropertyCode), '^[0-9]+$')
+            THEN TRY_CAST(trim(s.realEstatePropertyCode) AS BIGINT) END AS realEstatePropertyCode,
+       s.propertyKey,
+       CAST(t.salesTypeKey AS BIGINT) AS salesTypeKey,
+       c.saleDateKey,
+       s.saleAmt
+FROM s LEFT JOIN t ON s.salesTypeCode = t.salesTypeCode
+       LEFT JOIN c ON s.sale_day = c.saleDate
