@@ -49,3 +49,17 @@ def lookup(
     return out.select(
         *[df[c] for c in df.columns], *[right[c] for c in dim.columns if c not in keys]
     )
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; the keys appear once, from ``left``.
+
+    The right side's keys are renamed first, so both sides may come from one
+    DataFrame (a self-join) without ambiguity.
+    """
+    r = right.select(*[F.col(f"`{c}`").alias(f"__r_{c}") if c in keys else F.col(f"`{c}`") for c in right.columns])
+    cond = None
+    for k in keys:
+        c = F.col(f"`{k}`").eqNullSafe(F.col(f"__r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])

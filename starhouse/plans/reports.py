@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions import NOT_APPLICABLE, day_from_text, int_from_text
 from starhouse.operators.dedup import distinct_by, first_per_key
-from starhouse.operators.lookup import lookup
+from starhouse.operators.lookup import join_null_safe, lookup
 from starhouse.operators.quantiles import exact_quantiles
 from starhouse.operators.sequence import previous_in_group
 from starhouse.plans.star import cleaned_sales
@@ -78,20 +78,11 @@ def monthly_market_sales_by_city(sales: DataFrame, properties: DataFrame) -> Dat
     )
     counts = j.groupBy("city", "month").agg(F.count(F.lit(1)).alias("sales"))
     med = exact_quantiles(j, ["city", "month"], "saleAmt", [0.5], ["median_amt"])
-    return _join_null_safe(counts, med.drop("n"), ["city", "month"]).select(
+    return join_null_safe(counts, med.drop("n"), ["city", "month"], "left").select(
         "city", "month", "sales", "median_amt"
     )
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    j = left.join(right, cond, how)
-    return j.select(*[left[c] for c in left.columns], *[right[c] for c in right.columns if c not in keys])
-
-
 def parcel_finished_area(dim_interiors: DataFrame) -> DataFrame:
     """Finished square feet per parcel code (NULL areas skipped)."""
     return dim_interiors.groupBy("realEstatePropertyCode").agg(

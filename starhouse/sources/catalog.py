@@ -33,7 +33,7 @@ class Warehouse:
         return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary)
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def _new_version(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
