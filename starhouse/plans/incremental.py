@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.dedup import last_per_key
 from starhouse.operators.keys import gapless_index
 from starhouse.plans import star as S
 from starhouse.sources.catalog import Warehouse
@@ -31,30 +30,33 @@ def merge_latest(
 ) -> DataFrame:
     """Upsert ``batch`` into ``current``: per key the row with the largest ``order`` wins.
 
-    With ``count_versions`` a ``version_count`` column counts the distinct
-    ``order`` values applied per key; rows already applied do not count again.
+    One shuffle on the key: stored rows and batch rows are grouped together;
+    batch rows at or below the key's stored position were applied before and
+    are ignored, so reapplying a batch changes nothing.  With
+    ``count_versions`` a ``version_count`` column counts the distinct ``order``
+    values applied per key.
     """
     cols = list(columns)
-    b = batch.select(*cols)
+    row = F.struct(*[F.col(f"`{c}`") for c in cols])
+    new = batch.select(F.lit(False).alias("__stored"), row.alias("__row"), F.col(order).alias("__o"),
+                       F.lit(None).cast("bigint").alias("__vc"))
     if current is None:
-        merged = b
-        if count_versions:
-            n = b.groupBy(key).agg(F.count_distinct(order).alias("version_count"))
-            return last_per_key(merged, [key], [order]).join(n, key)
-        return last_per_key(merged, [key], [order])
-    seen = current.select(key, F.col(order).alias("__seen"), *(["version_count"] if count_versions else []))
-    fresh = b.join(seen.select(key, "__seen"), key, "left").where(
-        F.col("__seen").isNull() | (F.col(order) > F.col("__seen"))
-    ).drop("__seen")
-    merged = current.select(*cols).unionByName(fresh)
-    latest = last_per_key(merged, [key], [order])
-    if not count_versions:
-        return latest
-    added = fresh.groupBy(key).agg(F.count_distinct(order).alias("__added"))
-    counts = seen.select(key, "version_count").join(added, key, "full").select(
-        key, (F.coalesce("version_count", F.lit(0)) + F.coalesce("__added", F.lit(0))).alias("version_count")
+        both = new
+    else:
+        vc = F.col("version_count") if count_versions else F.lit(None).cast("bigint")
+        both = current.select(F.lit(True).alias("__stored"), row.alias("__row"), F.col(order).alias("__o"),
+                              vc.alias("__vc")).unionByName(new)
+    per = both.groupBy(F.col("__row").getField(key).alias("__k")).agg(
+        F.max_by("__row", "__o").alias("__row"),
+        F.max(F.when(F.col("__stored"), F.col("__o"))).alias("__stored_o"),
+        F.max(F.when(F.col("__stored"), F.col("__vc"))).alias("__stored_vc"),
+        F.collect_set(F.when(~F.col("__stored"), F.col("__o"))).alias("__new_o"),
     )
-    return latest.join(counts, key)
+    out = per.select("__row.*", "__stored_o", "__stored_vc", "__new_o")
+    if not count_versions:
+        return out.select(*cols)
+    added = F.size(F.filter("__new_o", lambda o: F.col("__stored_o").isNull() | (o > F.col("__stored_o"))))
+    return out.select(*cols, (F.coalesce("__stored_vc", F.lit(0)) + added).cast("bigint").alias("version_count"))
 
 
 def upsert_by_landing_date(

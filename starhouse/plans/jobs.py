@@ -33,7 +33,7 @@ from starhouse.session import new_run_path, shared_path
 from starhouse.sources import landing as L
 from starhouse.sources import zones as Z
 from starhouse.sources.catalog import Warehouse
-from starhouse.sources.files import read_csv_as_text, write_csv
+from starhouse.sources.files import read_csv_as_text, read_csv_typed, write_csv
 from starhouse.sources.tables import (
     CALENDAR,
     CLASSES,
@@ -148,8 +148,12 @@ def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact, replacing the stored one; kept sales with non-integer parcel codes listed beside it."""
     inp = Inputs(spark, folder)
     wh = _warehouse(spark)
-    wh.replace("fact_sales_bad_parcel_codes", S.unparsable_codes(inp.clean, "salesHistoryKey"))
-    return wh.replace("fact_sales", inp.fact_sales)
+    fact = wh.replace("fact_sales", inp.fact_sales)
+    wh.replace(
+        "fact_sales_bad_parcel_codes",
+        fact.where(F.col("realEstatePropertyCode").isNull()).select("salesHistoryKey", "propertyKey").distinct(),
+    )
+    return fact
 
 
 # ---- reports over the star -----------------------------------------------
@@ -166,7 +170,7 @@ def sales_summary_for_bi(spark: SparkSession, folder: str) -> DataFrame:
     out = R.sales_summary_for_bi(inp.fact_sales, inp.dim_sale_date, inp.dim_sales_type, inp.dim_property, inp.rollup)
     path = new_run_path(spark, "sales_summary_csv")
     write_csv(out, path)
-    return out
+    return read_csv_typed(spark, path, out.schema)
 
 
 def monthly_market_sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -485,6 +489,7 @@ def stage_feeds_to_dated_zones(spark: SparkSession, folder: str, run_date: dt.da
 def upsert_current_sales(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["salesHistoryKey", "propertyKey", "salesTypeCode", "saleAmt", "saleDate", "zone_date", "arrival_seq"]
     wh = _warehouse(spark, "current")
+    wh.truncate(["current_sales"])  # the merges start from an empty table
     return upsert_by_landing_date(
         wh, "current_sales", read_table(spark, folder, SALES), "salesHistoryKey", cols, count_versions=True
     )
@@ -493,6 +498,7 @@ def upsert_current_sales(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_current_properties(spark: SparkSession, folder: str) -> DataFrame:
     props = read_table(spark, folder, PROPERTIES)
     wh = _warehouse(spark, "current")
+    wh.truncate(["current_properties"])  # the merges start from an empty table
     out = upsert_by_landing_date(wh, "current_properties", props, "propertyKey", props.columns)
     return out.select("propertyKey", "lotSizeQty", "propertyClassTypeDsc", "zone_date", "arrival_seq")
 

@@ -154,3 +154,17 @@ def test_price_model_learns_a_real_signal(spark):
     assert held.r2_log > 0.6 and held.rmse_log < 0.6 * held.baseline_rmse_log
 
 
+
+
+def test_upsert_rerun_of_a_date_changes_nothing(spark, data_dir, scratch):
+    from starhouse.plans.incremental import upsert_by_landing_date
+    from starhouse.sources.catalog import Warehouse
+
+    sales = spark.read.parquet(f"{data_dir}/sf0.001/sales_history.parquet")
+    cols = ["salesHistoryKey", "saleAmt", "zone_date", "arrival_seq"]
+    dates = [r[0] for r in sales.select("zone_date").distinct().orderBy("zone_date").collect()]
+    wh = Warehouse(spark, f"{scratch}/wh", database="rerun_wh")
+    once = upsert_by_landing_date(wh, "cur", sales, "salesHistoryKey", cols, dates, count_versions=True).collect()
+    # Reapply the last two dates, as after a restart.
+    again = upsert_by_landing_date(wh, "cur", sales, "salesHistoryKey", cols, dates[-2:], count_versions=True).collect()
+    assert sorted(once) == sorted(again)
