@@ -74,45 +74,41 @@ _ROW_CHECKS = {
 def check_report(table_name: str, df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: failures (offending values for unique, rows otherwise) and passed.
 
-    An unknown column or check kind is an error.
+    The first unique check's grouped pass (one shuffle on its column, with
+    partial aggregation) also carries the row checks, so a table with one key
+    is read once.  An unknown column or check kind is an error.
     """
-    parts: list[DataFrame] = []
-    row_checks = [c for c in checks if c.kind != "unique"]
     for c in checks:
         if c.column not in df.columns:
             raise ValueError(f"table {table_name!r} has no column {c.column!r}")
         if c.kind not in _ROW_CHECKS and c.kind != "unique":
             raise ValueError(f"unknown check {c.kind!r}")
-    if row_checks:
-        agg = df.agg(
-            *[
-                F.count_if(F.coalesce(_ROW_CHECKS[c.kind](F.col(c.column)), F.lit(False))).alias(f"c{i}")
-                for i, c in enumerate(row_checks)
-            ]
+    row_checks = [c for c in checks if c.kind != "unique"]
+    uniques = [c for c in checks if c.kind == "unique"]
+
+    def row_counts(c: Check) -> Column:
+        return F.count_if(F.coalesce(_ROW_CHECKS[c.kind](F.col(c.column)), F.lit(False)))
+
+    results: list[tuple[Check, Column]] = []
+    parts: list[DataFrame] = []
+    if uniques:
+        first = uniques[0]
+        key = F.col(first.column)
+        per = df.groupBy(key.alias("__k")).agg(
+            F.count(F.lit(1)).alias("__n"), *[row_counts(c).alias(f"__r{i}") for i, c in enumerate(row_checks)]
         )
-        stacked = agg.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c.column).alias("column_name"),
-                            F.lit(c.kind).alias("check_name"),
-                            F.col(f"c{i}").alias("failures"),
-                        )
-                        for i, c in enumerate(row_checks)
-                    ]
-                )
-            ).alias("r")
-        ).select("r.*")
-        parts.append(stacked)
-    for c in checks:
-        if c.kind == "unique":
-            n = unique_violations(df, c.column).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(
-                n.select(
-                    F.lit(c.column).alias("column_name"), F.lit("unique").alias("check_name"), "failures"
-                )
-            )
+        totals = per.agg(
+            F.count_if(F.col("__k").isNotNull() & (F.col("__n") > 1)).alias("__u"),
+            *[F.sum(f"__r{i}").alias(f"__r{i}") for i in range(len(row_checks))],
+        )
+        results = [(first, F.col("__u"))] + [(c, F.col(f"__r{i}")) for i, c in enumerate(row_checks)]
+        parts.append(_stack(totals, results))
+        for c in uniques[1:]:
+            n = unique_violations(df, c.column).agg(F.count(F.lit(1)).alias("__u"))
+            parts.append(_stack(n, [(c, F.col("__u"))]))
+    elif row_checks:
+        totals = df.agg(*[row_counts(c).alias(f"__r{i}") for i, c in enumerate(row_checks)])
+        parts.append(_stack(totals, [(c, F.col(f"__r{i}")) for i, c in enumerate(row_checks)]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -120,11 +116,29 @@ def check_report(table_name: str, df: DataFrame, checks: Sequence[Check]) -> Dat
         F.lit(table_name).alias("table_name"),
         "column_name",
         "check_name",
-        F.col("failures").cast("bigint").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
+        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+        (F.coalesce(F.col("failures"), F.lit(0)) == 0).alias("passed"),
     )
 
 
+def _stack(one_row: DataFrame, results: list[tuple[Check, Column]]) -> DataFrame:
+    """Turn one row of per-check counts into one row per check."""
+    return one_row.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c.column).alias("column_name"),
+                        F.lit(c.kind).alias("check_name"),
+                        v.cast("bigint").alias("failures"),
+                    )
+                    for c, v in results
+                ]
+            )
+        ).alias("r")
+    ).select("r.*")
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Reorder and cast ``df`` to a declared schema; declared columns it lacks come as NULL."""
     cols = []

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.operators.lookup import join_null_safe
+
 
 def previous_in_group(
     df: DataFrame,
@@ -40,13 +42,15 @@ def previous_in_group(
     last = with_chunk.groupBy(*g, "__chunk").agg(
         F.max_by(F.struct(*fields), F.struct(*order)).alias("__last")
     )
+    # One row per (group, chunk); a hot group has one row per chunk here.
     wc = Window.partitionBy(*g).orderBy("__chunk")
     prev_chunk = last.select(*g, "__chunk", F.lag("__last").over(wc).alias("__pl"))
-    firsts = local.where("__first")
-    rest = local.where(~F.col("__first"))
-    firsts = firsts.join(prev_chunk, [*g, "__chunk"], "left").withColumns(
-        {f"{prefix}{c}": F.col(f"__pl.{c}") for c in carry}
+    # ``local`` is already partitioned by (group, chunk), so this join moves only the summary.
+    joined = join_null_safe(local, prev_chunk, [*g, "__chunk"], "left")
+    return joined.select(
+        *df.columns,
+        *[
+            F.when(F.col("__first"), F.col(f"__pl.{c}")).otherwise(F.col(f"__l_{c}")).alias(f"{prefix}{c}")
+            for c in carry
+        ],
     )
-    rest = rest.withColumns({f"{prefix}{c}": F.col(f"__l_{c}") for c in carry})
-    keep = [*df.columns, *[f"{prefix}{c}" for c in carry]]
-    return firsts.select(*keep).unionByName(rest.select(*keep))

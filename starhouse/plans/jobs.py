@@ -78,14 +78,19 @@ class Inputs:
     def dim_sale_date(self) -> DataFrame:
         return S.build_dim_sale_date(self.table(CALENDAR))
 
+    @cached_property
+    def type_pairs(self) -> DataFrame:
+        """Distinct raw (code, description) pairs: a cheap bound on the sale-type dimension."""
+        return self.sales.select("salesTypeCode", "salesTypeDsc").distinct()
+
     @cached_property
     def dim_sales_type(self) -> DataFrame:
-        return S.build_dim_sales_type(self.clean, self.sales_width)
+        return S.build_dim_sales_type(self.clean, self.sales_width, self.type_pairs)
 
     def fact(self, extra: tuple[str, ...] = ()) -> DataFrame:
-        pairs = self.sales.select("salesTypeCode", "salesTypeDsc").distinct()
         return S.build_fact_sales(
-            self.clean, self.dim_sales_type, self.dim_sale_date, self.run_date, self.sales_width, pairs, extra
+            self.clean, self.dim_sales_type, self.dim_sale_date, self.run_date, self.sales_width,
+            self.type_pairs, extra,
         )
 
     @cached_property

@@ -33,8 +33,8 @@ from starhouse.functions import (
     text_or_not_applicable,
 )
 from starhouse.operators.dedup import first_per_key
-from starhouse.operators.keys import bucket_width, gapless_index
-from starhouse.operators.lookup import lookup
+from starhouse.operators.keys import bucket_width, gapless_index, small_gapless_index
+from starhouse.operators.lookup import has_at_most, lookup
 
 # Sales on or before this day are not requested from the sales feed.
 SALE_CUTOFF = dt.date(1980, 1, 1)
@@ -80,14 +80,27 @@ def build_dim_sale_date(calendar: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_sales_type(clean: DataFrame, width: int | None = None) -> DataFrame:
-    """Distinct (code, description) pairs keyed 1, 2, ... by first arrival."""
+# Up to this many distinct sale types are numbered in one window (one task).
+SMALL_DIMENSION_ROWS = 100_000
+
+
+def build_dim_sales_type(
+    clean: DataFrame, width: int | None = None, size_proof: DataFrame | None = None
+) -> DataFrame:
+    """Distinct (code, description) pairs keyed 1, 2, ... by first arrival.
+
+    When ``size_proof`` (a DataFrame with at least as many rows as there are
+    pairs, e.g. the raw feed's distinct pairs) shows the dimension is small,
+    it is numbered in one window; otherwise by the bucketed parallel numbering.
+    """
     pairs = clean.groupBy("salesTypeCode", "salesTypeDsc").agg(
         F.min("arrival_seq").alias("first_seq")
     )
-    keyed = gapless_index(
-        pairs, ["first_seq", "salesTypeCode", "salesTypeDsc"], "salesTypeKey", 1, width
-    )
+    order = ["first_seq", "salesTypeCode", "salesTypeDsc"]
+    if size_proof is not None and has_at_most(size_proof, SMALL_DIMENSION_ROWS):
+        keyed = small_gapless_index(pairs, order, "salesTypeKey", 1)
+    else:
+        keyed = gapless_index(pairs, order, "salesTypeKey", 1, width)
     return keyed.select("salesTypeCode", "salesTypeDsc", "salesTypeKey")
 
 
@@ -259,9 +272,9 @@ def build_star(
     """All six star tables from one reading of the feeds."""
     clean = cleaned_sales(sales)
     sales_width = bucket_width(sales, "arrival_seq")
-    types = build_dim_sales_type(clean, sales_width)
-    dim_date = build_dim_sale_date(calendar)
     type_pairs = sales.select("salesTypeCode", "salesTypeDsc").distinct()
+    types = build_dim_sales_type(clean, sales_width, type_pairs)
+    dim_date = build_dim_sale_date(calendar)
     fact = build_fact_sales(clean, types, dim_date, run_date, sales_width, type_pairs)
     return Star(
         dim_sale_date=dim_date,

@@ -183,3 +183,24 @@ def test_gapless_index_matches_global_order(spark):
     out = gapless_index(df.repartition(5), ["k"], "key", 1, width=100).collect()
     assert sorted(r.key for r in out) == list(range(1, 5001))
     assert all(a.k < b.k for a, b in zip(sorted(out, key=lambda r: r.key), sorted(out, key=lambda r: r.key)[1:]))
+
+
+def test_previous_in_group_matches_brute_force_with_a_hot_group(spark):
+    import random
+
+    from starhouse.operators.sequence import previous_in_group
+
+    rnd = random.Random(5)
+    # Made-up sales: property 1 holds most rows, several per day; others are sparse.
+    rows = [(k, 1 if k % 3 else rnd.randint(2, 40), dt.date(2000, 1, 1) + dt.timedelta(days=rnd.randint(0, 60)))
+            for k in range(3000)]
+    df = spark.createDataFrame(rows, "key bigint, prop bigint, day date")
+    out = previous_in_group(df, ["prop"], ["day", "key"], ["key", "day"], F.col("day")).collect()
+    got = {r.key: (r.prev_key, r.prev_day) for r in out}
+    want = {}
+    by_prop = {}
+    for k, p, d in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        prev = by_prop.get(p)
+        want[k] = (prev[0], prev[2]) if prev else (None, None)
+        by_prop[p] = (k, p, d)
+    assert got == want
