@@ -2,8 +2,8 @@
 
 A key's versions are its rows distinct by arrival position.  A re-sent row
 equal to the preceding version in every payload column is not a new version.
-Windows here are partitioned by the natural key; a key holds a handful of
-versions, never a hot group.
+The previous row of a key is found per landing-date chunk, so even a key
+re-sent very often is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.dedup import distinct_by
+from starhouse.operators.sequence import previous_in_group
 
 OPEN_END = dt.date(2200, 12, 31)
 
@@ -29,19 +30,25 @@ def validity_intervals(
     """One row per distinct version: its columns plus valid_from, valid_to and is_current.
 
     valid_to is the next version's valid_from, or 2200-12-31 for the current one.
+    The previous row and the next version are found per landing-date chunk
+    (see :func:`starhouse.operators.sequence.previous_in_group`), so a key
+    re-sent very often is not gathered into one task.
     """
     rows = distinct_by(df, order)
     payload = [c for c in df.columns if c not in (key, *stamps)]
-    w = Window.partitionBy(key).orderBy(order)
+    day = F.unix_date(F.col(valid_from))
+    prev = previous_in_group(rows, [key], [order], payload + [order], day, prefix="__p_")
     same = F.lit(True)
     for c in payload:
-        same = same & F.col(f"`{c}`").eqNullSafe(F.lag(F.col(f"`{c}`")).over(w))
-    changed = rows.withColumn("__new", F.coalesce(~same, F.lit(True)) | (F.row_number().over(w) == 1))
-    versions = changed.where("__new").drop("__new")
-    nxt = F.lead(valid_from).over(w)
-    return versions.select(
-        "*",
+        same = same & F.col(f"`{c}`").eqNullSafe(F.col(f"`__p_{c}`"))
+    first = F.col(f"__p_{order}").isNull()
+    versions = prev.where(first | ~same).select(*df.columns)
+    # The next version is the previous one in reverse order.
+    rev = versions.withColumn("__rev", -F.col(order)).withColumn("__from", F.col(valid_from))
+    nxt = previous_in_group(rev, [key], ["__rev"], ["__from"], -day, prefix="__n_")
+    return nxt.select(
+        *df.columns,
         F.col(valid_from).alias("valid_from"),
-        F.coalesce(nxt, F.lit(OPEN_END)).alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        F.coalesce(F.col("__n___from"), F.lit(OPEN_END)).alias("valid_to"),
+        F.col("__n___from").isNull().alias("is_current"),
     )
