@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 """Invariants: repartitioning, session time zone, reruns, gapless keys, approximations, streams, model."""
 
 
@@ -32,16 +33,14 @@ def test_fact_is_stable_under_repartitioning_and_time_zone(spark, data_dir):
     assert keys == list(range(len(keys)))
 
 
-def test_incremental_load_continues_keys(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    inc = jobs.incremental_fact_load(spark, folder)
-    keys = sorted(r[0] for r in inc.select("salesHistorySurKey").collect())
-    assert keys == list(range(len(keys)))
-    full = jobs.build_fact_sales(spark, folder)
-    # Every kept sale is present once per matching type, as in a full rebuild.
-    assert inc.select("salesHistoryKey").distinct().count() == full.select("salesHistoryKey").distinct().count()
-    newest = inc.agg(F.max("salesHistorySurKey")).first()[0]
-    assert newest == full.count() - 1 or inc.count() <= full.count()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_incremental_load_equals_full_rebuild(spark, data_dir, scale):
+    # The newest landing date added incrementally gives exactly the fact of a full rebuild.
+    folder = f"{data_dir}/{scale}"
+    inc = sorted(map(tuple, jobs.incremental_fact_load(spark, folder).collect()))
+    full = sorted(map(tuple, jobs.build_fact_sales(spark, folder).collect()))
+    assert inc == full
+    assert sorted(r[1] for r in inc) == list(range(len(inc)))
 
 
 def test_full_reload_rerun_gives_same_tables(spark, data_dir):
