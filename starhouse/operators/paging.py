@@ -1,16 +1,20 @@
 """Offset and page limit over a feed in arrival order.
 
-Rows are bucketed by arrival position and only bucket sizes are counted; the
-running sum of the sizes locates the one or two buckets that hold the page, and
-only their rows are ranked.  No global sort, and no scan to the offset.
+Exact copies count as separate rows, and a group of copies may be very large,
+so copies are first collapsed to (row, copies) with a partial aggregate.  The
+distinct rows are bucketed by arrival position; the copies per bucket (a small
+table) get a running sum that locates the buckets holding the page, and only
+those buckets' rows get running sums of copies.  Each row then expands only
+the positions that fall inside the page, so no task holds more than the page
+and one bucket of distinct rows.  No global sort, and no scan to the offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.keys import bucket_offsets, bucket_width, number_rows
+from starhouse.operators.keys import _as_number, bucket_width
 
 
 def page(
@@ -18,13 +22,30 @@ def page(
 ) -> DataFrame:
     """Rows at 1-based positions skip+1 .. skip+top in ``order_by`` order, with ``position``.
 
-    Rows that tie on the order (exact copies) count as separate rows.
+    Rows that tie on the whole order must be identical (exact copies); each
+    copy counts as a row.
     """
     lead = order_by[0]
     if width is None:
         width = bucket_width(df, lead)
-    with_b, offsets = bucket_offsets(df, lead, width)
-    wanted = offsets.where((F.col("__off") < skip + top) & (F.col("__off") + F.col("__n") > skip))
-    rows = with_b.join(F.broadcast(wanted.select("__b")), "__b", "left_semi")
-    numbered = number_rows(rows, wanted, df.columns, list(order_by), "position", 1)
-    return numbered.where((F.col("position") > skip) & (F.col("position") <= skip + top))
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    rows = rows.withColumn("__b", F.floor(_as_number(rows, lead) / F.lit(width)))
+    per_bucket = rows.groupBy("__b").agg(F.sum("__copies").alias("__n"))
+    # One row per bucket (a capped count): this window moves no feed rows.
+    before = Window.orderBy(F.col("__b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("__b", "__n", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    first, last = skip + 1, skip + top
+    wanted = offsets.where((F.col("__off") < last) & (F.col("__off") + F.col("__n") >= first)).select(
+        F.col("__b").alias("__wb"), "__off"
+    )
+    picked = rows.join(F.broadcast(wanted), F.col("__b").eqNullSafe(F.col("__wb")))
+    inside = Window.partitionBy("__b").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    start = F.col("__off") + F.coalesce(
+        F.sum("__copies").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    ) + 1
+    ranged = picked.withColumn("__start", start)
+    lo = F.greatest(F.col("__start"), F.lit(first))
+    hi = F.least(F.col("__start") + F.col("__copies") - 1, F.lit(last))
+    hit = ranged.where(lo <= hi)
+    return hit.select(*cols, F.explode(F.sequence(lo, hi)).alias("position"))

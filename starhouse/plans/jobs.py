@@ -72,7 +72,14 @@ class Inputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return S.cleaned_sales(self.sales)
+        """Cleaned sales, written once to a staging table in the shared folder.
+
+        The sale types, the fact and its key numbering all read this table, so
+        the dedup runs once and their plans start from files, not from lineage.
+        """
+        path = new_run_path(self.spark, "cleaned_sales")
+        S.cleaned_sales(self.sales).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def dim_sale_date(self) -> DataFrame:

@@ -204,3 +204,16 @@ def test_previous_in_group_matches_brute_force_with_a_hot_group(spark):
         want[k] = (prev[0], prev[2]) if prev else (None, None)
         by_prop[p] = (k, p, d)
     assert got == want
+
+
+def test_page_counts_copies_as_rows_even_in_a_huge_copy_group(spark):
+    from starhouse.operators.paging import page
+
+    # Made-up feed: arrival 5 is stored 4000 times, the rest once.
+    rows = [(k, k) for k in range(0, 300) if k != 5] + [(5, 5)] * 4000
+    df = spark.createDataFrame(rows, "salesHistoryKey bigint, arrival_seq bigint")
+    ordered = sorted(rows, key=lambda r: r[1])
+    for skip, top in ((0, 10), (3, 4000), (4003, 50), (4290, 100), (5000, 10)):
+        got = sorted((r.position, r.salesHistoryKey) for r in page(df, skip, top, width=64).collect())
+        want = [(i + 1, ordered[i][0]) for i in range(skip, min(skip + top, len(ordered)))]
+        assert got == want
