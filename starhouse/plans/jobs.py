@@ -215,6 +215,20 @@ def sales_missing_calendar_day(spark: SparkSession, folder: str) -> DataFrame:
     return R.sales_missing_calendar_day(Inputs(spark, folder).fact(extra=("sale_day",)))
 
 
+def fact_dimension_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys that find no row in their dimension (sale type, calendar day, property, floor records)."""
+    inp = Inputs(spark, folder)
+    return R.fact_dimension_coverage(
+        inp.fact_sales,
+        [
+            ("salesTypeKey", "dim_sales_type", inp.dim_sales_type, "salesTypeKey"),
+            ("saleDateKey", "dim_sale_date", inp.dim_sale_date, "saleDateKey"),
+            ("propertyKey", "dim_property", inp.dim_property, "propertyKey"),
+            ("realEstatePropertyCode", "dim_dwellings_interior", inp.dim_dwellings_interior, "realEstatePropertyCode"),
+        ],
+    )
+
+
 def class_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     return R.class_lookup_misses(read_table(spark, folder, PROPERTIES), read_table(spark, folder, CLASSES))
 

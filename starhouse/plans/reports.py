@@ -354,3 +354,32 @@ def new_sales_in_pages(records: DataFrame, sales: DataFrame) -> DataFrame:
     page_keys = first.select("salesHistoryKey")
     known = lookup(sales.select("salesHistoryKey"), page_keys, "salesHistoryKey", how="left_semi").distinct()
     return first.join(known, "salesHistoryKey", "left_anti").select("salesHistoryKey", "saleAmt")
+
+
+def fact_dimension_coverage(fact: DataFrame, links: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
+    """Referential check of a star: per fact key column, rows, NULL keys and keys with no dimension row.
+
+    ``links`` holds (fact column, dimension name, dimension, dimension key).  The
+    fact is first reduced to (key, rows) with a partial aggregate, so a hot key
+    is one row before the join; the join then matches distinct keys only.
+    """
+    out = None
+    for col, dim_name, dim, dim_key in links:
+        per_key = fact.groupBy(F.col(col).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+        keys = dim.select(F.col(dim_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+        known = per_key.join(keys.withColumn("__hit", F.lit(True)), "__k", "left")
+        part = known.agg(
+            F.sum("__n").alias("rows"),
+            F.sum(F.when(F.col("__k").isNull(), F.col("__n")).otherwise(0)).alias("null_keys"),
+            F.sum(F.when(F.col("__k").isNotNull() & F.col("__hit").isNull(), F.col("__n")).otherwise(0)).alias(
+                "unmatched"
+            ),
+        ).select(
+            F.lit(col).alias("fact_column"),
+            F.lit(dim_name).alias("dimension"),
+            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.col("null_keys"), F.lit(0)).cast("bigint").alias("null_keys"),
+            F.coalesce(F.col("unmatched"), F.lit(0)).cast("bigint").alias("unmatched"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
