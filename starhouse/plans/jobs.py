@@ -130,6 +130,11 @@ def build_dim_sale_date(spark: SparkSession, folder: str) -> DataFrame:
     return _warehouse(spark).replace("dim_sale_date", Inputs(spark, folder).dim_sale_date)
 
 
+def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days inside the calendar file's span that the file lacks, as generated calendar rows."""
+    return S.calendar_gaps(Inputs(spark, folder).dim_sale_date)
+
+
 def build_dim_sales_type(spark: SparkSession, folder: str) -> DataFrame:
     """Sale-type dimension of the kept sales, written to the warehouse."""
     return _warehouse(spark).replace("dim_sales_type", Inputs(spark, folder).dim_sales_type)

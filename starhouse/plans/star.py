@@ -288,3 +288,33 @@ def build_star(
     )
 
 
+
+
+def generate_calendar(spark, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """The calendar dimension for every day from ``start`` to ``end`` (inclusive).
+
+    Same columns as ``dim_sale_date``: numeric key yyyyMMdd, the day, year,
+    Month, day, weekday (Monday = 0) and quarter.  Built from ``spark.range``, one
+    row per day, so it is generated in parallel and needs no file.
+    """
+    start = dt.date.fromisoformat(start) if isinstance(start, str) else start
+    end = dt.date.fromisoformat(end) if isinstance(end, str) else end
+    days = spark.range(0, (end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("d"))
+    return days.select(
+        F.date_format("d", "yyyyMMdd").cast("bigint").alias("saleDateKey"),
+        F.col("d").alias("saleDate"),
+        F.year("d").alias("year"),
+        F.month("d").alias("Month"),
+        F.dayofmonth("d").alias("day"),
+        F.weekday("d").alias("weekday"),
+        F.quarter("d").alias("quarter"),
+    )
+
+
+def calendar_gaps(dim_sale_date: DataFrame) -> DataFrame:
+    """Days between the calendar's first and last day that it does not hold, as generated rows."""
+    lo, hi = dim_sale_date.agg(F.min("saleDate"), F.max("saleDate")).first()
+    if lo is None:
+        return generate_calendar(dim_sale_date.sparkSession, "2000-01-01", "1999-12-31")
+    full = generate_calendar(dim_sale_date.sparkSession, lo, hi)
+    return full.join(dim_sale_date.select("saleDate"), "saleDate", "left_anti").select(*full.columns)

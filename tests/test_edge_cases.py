@@ -217,3 +217,24 @@ def test_page_counts_copies_as_rows_even_in_a_huge_copy_group(spark):
         got = sorted((r.position, r.salesHistoryKey) for r in page(df, skip, top, width=64).collect())
         want = [(i + 1, ordered[i][0]) for i in range(skip, min(skip + top, len(ordered)))]
         assert got == want
+
+
+def test_generated_calendar_matches_the_calendar_file(spark, data_dir):
+    cal = S.build_dim_sale_date(spark.read.parquet(f"{data_dir}/sf0.001/sale_calendar.parquet"))
+    gen = S.generate_calendar(spark, "1970-01-01", "2023-12-31")
+    # The file lacks July 1999 and nothing else.
+    missing = gen.exceptAll(cal)
+    assert missing.count() == 31
+    assert {(r.year, r.Month) for r in missing.collect()} == {(1999, 7)}
+    assert cal.exceptAll(gen).count() == 0
+
+
+def test_declared_tables_are_created_once(spark, scratch):
+    from starhouse.plans.declared import DECLARED, create_declared_tables
+
+    made = create_declared_tables(spark, "declared_wh", scratch)
+    create_declared_tables(spark, "declared_wh", scratch)
+    assert sorted(made) == sorted(DECLARED)
+    for name, (schema, _key) in DECLARED.items():
+        t = spark.table(f"declared_wh.{name}")
+        assert t.count() == 0 and [f.name for f in t.schema] == schema.fieldNames()
