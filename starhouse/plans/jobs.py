@@ -207,6 +207,13 @@ def repeat_sale_price_change(spark: SparkSession, folder: str) -> DataFrame:
     return R.repeat_sale_price_change(read_table(spark, folder, SALES))
 
 
+def repeat_sales_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly repeat-sales price index (first quarter = 100)."""
+    from starhouse.plans.price_index import repeat_sales_price_index as index
+
+    return index(read_table(spark, folder, SALES))
+
+
 def sales_per_property_skew(spark: SparkSession, folder: str) -> DataFrame:
     return R.sales_per_property_skew(read_table(spark, folder, SALES))
 

@@ -167,3 +167,31 @@ def test_upsert_rerun_of_a_date_changes_nothing(spark, data_dir, scratch):
     # Reapply the last two dates, as after a restart.
     again = upsert_by_landing_date(wh, "cur", sales, "salesHistoryKey", cols, dates[-2:], count_versions=True).collect()
     assert sorted(once) == sorted(again)
+
+
+def test_price_index_recovers_a_known_index(spark):
+    import math
+
+    from starhouse.plans.price_index import price_index_from_pairs
+
+    # Made-up pairs priced exactly by a known quarterly index.
+    truth = {0: 100.0, 1: 104.0, 2: 103.0, 3: 110.0, 4: 121.0}
+    starts = [dt.date(2020, 1, 1), dt.date(2020, 4, 1), dt.date(2020, 7, 1), dt.date(2020, 10, 1), dt.date(2021, 1, 1)]
+    rows = []
+    for a in range(5):
+        for b in range(a, 5):
+            for _ in range(3):
+                rows.append((starts[b] + dt.timedelta(days=5), starts[a] + dt.timedelta(days=9),
+                             math.log(truth[b] / truth[a])))
+    pairs = spark.createDataFrame(rows, "sale_day date, prev_day date, log_ratio double")
+    got = {r.quarter: r.price_index for r in price_index_from_pairs(pairs).collect()}
+    for i, d in enumerate(starts):
+        assert got[d] == pytest.approx(truth[i], rel=1e-9)
+
+
+def test_price_index_job_runs_on_the_feed(spark, data_dir):
+    from starhouse.plans import jobs
+
+    rows = jobs.repeat_sales_price_index(spark, f"{data_dir}/sf0.01").collect()
+    assert rows and rows[0].price_index == pytest.approx(100.0)
+    assert sum(r.pairs for r in rows) == jobs.repeat_sale_price_change(spark, f"{data_dir}/sf0.01").count()
