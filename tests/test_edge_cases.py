@@ -238,3 +238,17 @@ def test_declared_tables_are_created_once(spark, scratch):
     for name, (schema, _key) in DECLARED.items():
         t = spark.table(f"declared_wh.{name}")
         assert t.count() == 0 and [f.name for f in t.schema] == schema.fieldNames()
+
+
+def test_conform_adds_declared_columns_as_null(spark, data_dir):
+    from starhouse.operators.quality import conform
+    from starhouse.plans.declared import DIM_PROPERTY_DECLARED
+
+    folder = f"{data_dir}/sf0.001"
+    dim = S.build_dim_property(spark.read.parquet(f"{folder}/properties.parquet"),
+                               spark.read.parquet(f"{folder}/property_classes.parquet"))
+    out = conform(dim, DIM_PROPERTY_DECLARED)
+    assert out.schema == DIM_PROPERTY_DECLARED or [f.name for f in out.schema] == DIM_PROPERTY_DECLARED.fieldNames()
+    assert [f.dataType for f in out.schema] == [f.dataType for f in DIM_PROPERTY_DECLARED]
+    assert out.where("propertySurKey IS NOT NULL OR effectiveDate IS NOT NULL").count() == 0
+    assert out.count() == dim.count()

@@ -2,6 +2,7 @@
 
 from starhouse.plans.jobs import Inputs
 from starhouse.plans import reports as R
+from starhouse.plans import star as S
 
 
 def _plan(df) -> str:
@@ -14,7 +15,8 @@ def test_fact_plan_shape(spark, data_dir):
     plan = _plan(inp.fact_sales)
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "WindowGroupLimit" in plan  # dedup is cut down before its shuffle
+    # The dedup (run once, into the staging table) is cut down before its shuffle.
+    assert "WindowGroupLimit" in _plan(S.cleaned_sales(inp.sales))
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
