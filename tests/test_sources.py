@@ -117,3 +117,20 @@ def test_paged_feed_reads_every_record_once(spark, scratch, n):
     df = read_paged_feed(spark, scratch, schema, fetch="flaky_fetch:fetch", top=10, stripes=3, retries=2, backoff=0)
     got = sorted((r.salesHistoryKey, r._ord) for r in df.collect())
     assert got == [(i, i) for i in range(n)]
+
+
+def test_json_array_objects_in_arrival_order_with_bad_object_reported(spark, scratch):
+    from starhouse.sources.json_objects import json_array_report, read_json_arrays
+
+    os.makedirs(f"{scratch}/working/2024-04-01")
+    with open(f"{scratch}/working/2024-04-01/sales_a.json", "w") as f:
+        json.dump([{"salesHistoryKey": 1, "saleAmt": 5.5}, {"salesHistoryKey": 2, "saleDate": None}], f)
+    with open(f"{scratch}/working/2024-04-01/sales_b.json", "w") as f:
+        json.dump([{"salesHistoryKey": 3}], f)
+    # A broken object, made up for the test.
+    with open(f"{scratch}/working/2024-04-01/sales_c.json", "w") as f:
+        f.write('[{"salesHistoryKey": 4')
+    recs = read_json_arrays(spark, f"{scratch}/working/2024-04-01", SALES_FIELDS).orderBy("path", "pos").collect()
+    assert [(r.salesHistoryKey, r.pos) for r in recs] == [(1, 0), (2, 1), (3, 0)]
+    rep = {os.path.basename(r.path): (r.rows, r.ok) for r in json_array_report(spark, f"{scratch}/working/2024-04-01", SALES_FIELDS).collect()}
+    assert rep == {"sales_a.json": (2, True), "sales_b.json": (1, True), "sales_c.json": (None, False)}
