@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.lookup import join_null_safe
 
 
 def previous_in_group(
@@ -34,19 +33,22 @@ def previous_in_group(
     """
     g = list(group)
     fields = list(dict.fromkeys([*order, *carry]))
-    with_chunk = df.withColumn("__chunk", chunk)
-    w = Window.partitionBy(*g, "__chunk").orderBy(*order)
+    # Group and chunk as one struct key: never NULL (NULL fields compare equal), so the
+    # chunk window and the join below share one hash partitioning.
+    with_chunk = df.withColumn("__g", F.struct(*g)).withColumn("__chunk", chunk)
+    with_chunk = with_chunk.withColumn("__gc", F.struct("__g", "__chunk"))
+    w = Window.partitionBy("__gc").orderBy(*order)
     local = with_chunk.withColumns({f"__l_{c}": F.lag(c).over(w) for c in carry}).withColumn(
         "__first", F.row_number().over(w) == 1
     )
-    last = with_chunk.groupBy(*g, "__chunk").agg(
+    last = with_chunk.groupBy("__g", "__chunk").agg(
         F.max_by(F.struct(*fields), F.struct(*order)).alias("__last")
     )
     # One row per (group, chunk); a hot group has one row per chunk here.
-    wc = Window.partitionBy(*g).orderBy("__chunk")
-    prev_chunk = last.select(*g, "__chunk", F.lag("__last").over(wc).alias("__pl"))
-    # ``local`` is already partitioned by (group, chunk), so this join moves only the summary.
-    joined = join_null_safe(local, prev_chunk, [*g, "__chunk"], "left")
+    wc = Window.partitionBy("__g").orderBy("__chunk")
+    prev_chunk = last.select(F.struct("__g", "__chunk").alias("__gc"), F.lag("__last").over(wc).alias("__pl"))
+    # ``local`` is already partitioned by ``__gc``, so this join moves only the summary.
+    joined = local.join(prev_chunk, "__gc", "left")
     return joined.select(
         *df.columns,
         *[

@@ -194,12 +194,14 @@ def test_previous_in_group_matches_brute_force_with_a_hot_group(spark):
     # Made-up sales: property 1 holds most rows, several per day; others are sparse.
     rows = [(k, 1 if k % 3 else rnd.randint(2, 40), dt.date(2000, 1, 1) + dt.timedelta(days=rnd.randint(0, 60)))
             for k in range(3000)]
+    # Some rows without a property form one group of their own.
+    rows += [(k, None, dt.date(2000, 1, 1) + dt.timedelta(days=k % 7)) for k in range(3000, 3030)]
     df = spark.createDataFrame(rows, "key bigint, prop bigint, day date")
     out = previous_in_group(df, ["prop"], ["day", "key"], ["key", "day"], F.col("day")).collect()
     got = {r.key: (r.prev_key, r.prev_day) for r in out}
     want = {}
     by_prop = {}
-    for k, p, d in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+    for k, p, d in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[2], r[0])):
         prev = by_prop.get(p)
         want[k] = (prev[0], prev[2]) if prev else (None, None)
         by_prop[p] = (k, p, d)
