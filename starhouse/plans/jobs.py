@@ -277,6 +277,11 @@ def property_validity_and_surrogate(spark: SparkSession, folder: str, run_date:
 # ---- feed reports --------------------------------------------------------
 
 
+def sales_by_zip_and_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sales, total and median price per zip code and property class."""
+    return R.sales_by_zip_and_class(read_table(spark, folder, SALES), read_table(spark, folder, PROPERTIES))
+
+
 def yearly_sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return R.yearly_sales_by_city(read_table(spark, folder, SALES), read_table(spark, folder, PROPERTIES))
 

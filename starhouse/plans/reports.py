@@ -383,3 +383,24 @@ def fact_dimension_coverage(fact: DataFrame, links: list[tuple[str, str, DataFra
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def sales_by_zip_and_class(sales: DataFrame, properties: DataFrame) -> DataFrame:
+    """Yearly kept sales, total and exact median amount per 5-digit zip code and property class.
+
+    The property's first-arrived record gives its zip (the first five digits of
+    a ZIP or ZIP+4, NULL otherwise) and its class description as sent (NULL
+    read as 'Not Applicable'); sales without a property record are left out.
+    """
+    s = cleaned_sales(sales).select("propertyKey", "saleAmt", F.year(day_from_text("saleDate")).alias("year"))
+    zip5 = F.regexp_extract(F.trim("propertyZipCode"), r"^([0-9]{5})(-[0-9]{4})?$", 1)
+    p = first_per_key(properties, ["propertyKey"]).select(
+        "propertyKey",
+        F.when(zip5 != "", zip5).alias("zip5"),
+        F.coalesce("propertyClassTypeDsc", F.lit(NOT_APPLICABLE)).alias("propertyClassTypeDsc"),
+    )
+    j = lookup(s, p, "propertyKey", how="inner")
+    g = ["zip5", "propertyClassTypeDsc", "year"]
+    totals = j.groupBy(*g).agg(F.count(F.lit(1)).alias("sales"), money_total().alias("total_amt"))
+    med = exact_quantiles(j, g, "saleAmt", [0.5], ["median_amt"]).drop("n")
+    return join_null_safe(totals, med, g, "left").select(*g, "sales", "total_amt", "median_amt")
