@@ -76,11 +76,9 @@ def monthly_market_sales_by_city(sales: DataFrame, properties: DataFrame) -> Dat
     j = lookup(s, p, "propertyKey", how="inner").withColumn(
         "month", F.trunc(day_from_text("saleDate"), "month")
     )
-    counts = j.groupBy("city", "month").agg(F.count(F.lit(1)).alias("sales"))
+    # Every kept amount is positive, so the quantile's count of values is the sale count.
     med = exact_quantiles(j, ["city", "month"], "saleAmt", [0.5], ["median_amt"])
-    return join_null_safe(counts, med.drop("n"), ["city", "month"], "left").select(
-        "city", "month", "sales", "median_amt"
-    )
+    return med.select("city", "month", F.col("n").alias("sales"), "median_amt")
 
 
 def parcel_finished_area(dim_interiors: DataFrame) -> DataFrame:
