@@ -214,6 +214,11 @@ def repeat_sales_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return index(read_table(spark, folder, SALES))
 
 
+def sales_velocity_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between a property's consecutive sales, per city and year."""
+    return R.sales_velocity_by_city(read_table(spark, folder, SALES), read_table(spark, folder, PROPERTIES))
+
+
 def sales_per_property_skew(spark: SparkSession, folder: str) -> DataFrame:
     return R.sales_per_property_skew(read_table(spark, folder, SALES))
 

@@ -402,3 +402,20 @@ def sales_by_zip_and_class(sales: DataFrame, properties: DataFrame) -> DataFrame
     totals = j.groupBy(*g).agg(F.count(F.lit(1)).alias("sales"), money_total().alias("total_amt"))
     med = exact_quantiles(j, g, "saleAmt", [0.5], ["median_amt"]).drop("n")
     return join_null_safe(totals, med, g, "left").select(*g, "sales", "total_amt", "median_amt")
+
+
+def sales_velocity_by_city(sales: DataFrame, properties: DataFrame) -> DataFrame:
+    """How often homes trade: days between a property's consecutive sales, per city and year.
+
+    Pairs are those of :func:`repeat_sale_price_change`; the year is the later
+    sale's.  Per (city, year): pairs, exact median and mean of the days between.
+    Sales of properties without a record are left out; city text is trimmed.
+    """
+    pairs = repeat_sale_price_change(sales).select("propertyKey", "sale_day", "days_between")
+    p = first_per_key(properties, ["propertyKey"]).select("propertyKey", F.trim("propertyCityName").alias("city"))
+    j = lookup(pairs, p, "propertyKey", how="inner").withColumn("year", F.year("sale_day"))
+    stats = exact_quantiles(j, ["city", "year"], "days_between", [0.5], ["median_days"])
+    means = j.groupBy("city", "year").agg(F.avg("days_between").alias("avg_days"))
+    return join_null_safe(stats, means, ["city", "year"], "left").select(
+        "city", "year", F.col("n").alias("pairs"), "median_days", "avg_days"
+    )
