@@ -177,6 +177,7 @@ def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_year_and_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales count, total and average amount per (calendar year, sale type description)."""
     inp = Inputs(spark, folder)
     return R.sales_by_year_and_type(inp.fact_sales, inp.dim_sale_date, inp.dim_sales_type)
 
@@ -191,19 +192,23 @@ def sales_summary_for_bi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_market_sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly count and exact median price of market sales (type '1', amount > 0) per city."""
     return R.monthly_market_sales_by_city(read_table(spark, folder, SALES), read_table(spark, folder, PROPERTIES))
 
 
 def price_per_square_foot_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean sale price per finished square foot by property class and sale year."""
     inp = Inputs(spark, folder)
     return R.price_per_square_foot_by_class(inp.fact_sales, inp.dim_sale_date, inp.dim_property, inp.dim_dwellings_interior)
 
 
 def top_properties_by_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` properties with the most sales (first arrival per sale), ties by smaller key."""
     return R.top_properties_by_sales(read_table(spark, folder, SALES))
 
 
 def repeat_sale_price_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale with the same property's preceding sale and the price change since."""
     return R.repeat_sale_price_change(read_table(spark, folder, SALES))
 
 
@@ -220,15 +225,18 @@ def sales_velocity_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_per_property_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """How many properties have each number of distinct sales (all versions)."""
     return R.sales_per_property_skew(read_table(spark, folder, SALES))
 
 
 def fact_with_property_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact row with its property's address, class, city and room roll-up."""
     inp = Inputs(spark, folder)
     return R.fact_with_property_attributes(inp.fact_sales, inp.dim_property, inp.rollup)
 
 
 def sales_missing_calendar_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows without a calendar key, per month of their sale day."""
     return R.sales_missing_calendar_day(Inputs(spark, folder).fact(extra=("sale_day",)))
 
 
@@ -247,18 +255,22 @@ def fact_dimension_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptions matching no class, or several, with the number of properties carrying them."""
     return R.class_lookup_misses(read_table(spark, folder, PROPERTIES), read_table(spark, folder, CLASSES))
 
 
 def room_rollup_per_property(spark: SparkSession, folder: str) -> DataFrame:
+    """Bedrooms and bathrooms per parcel from the floor records (a floor with a NULL bathroom count adds none)."""
     return Inputs(spark, folder).rollup
 
 
 def bedroom_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels per (total bedrooms, total bathrooms)."""
     return R.bedroom_count_distribution(Inputs(spark, folder).rollup)
 
 
 def properties_per_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Properties per class of the class dimension, zero for classes with none."""
     return R.properties_per_class(Inputs(spark, folder).dim_property, read_table(spark, folder, CLASSES))
 
 
@@ -288,46 +300,57 @@ def sales_by_zip_and_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sale count and total per property city (NULL when no property or city)."""
     return R.yearly_sales_by_city(read_table(spark, folder, SALES), read_table(spark, folder, PROPERTIES))
 
 
 def sales_type_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each sale type code among a year's kept sales."""
     return R.sales_type_share_by_year(read_table(spark, folder, SALES))
 
 
 def sale_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept sales per (sale decade, price band)."""
     return R.sale_price_bands(read_table(spark, folder, SALES))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing date: rows, rows landing more than ``late_days`` after the sale day, max lag."""
     return R.late_arrival_report(read_table(spark, folder, SALES))
 
 
 def revised_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose versions differ in amount or type, with first and last version."""
     return R.revised_sales(read_table(spark, folder, SALES))
 
 
 def approx_distinct_properties_sold(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale year: exact row count and a HyperLogLog++ estimate of distinct properties."""
     return R.approx_distinct_properties_sold(read_table(spark, folder, SALES))
 
 
 def properties_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Properties and never-sold properties per city."""
     return R.properties_without_sales(read_table(spark, folder, PROPERTIES), read_table(spark, folder, SALES))
 
 
 def interiors_without_property(spark: SparkSession, folder: str) -> DataFrame:
+    """Floor records whose parcel code is not an integer or matches no property's code."""
     return R.interiors_without_property(read_table(spark, folder, INTERIORS), read_table(spark, folder, PROPERTIES))
 
 
 def orphan_sale_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale keys whose property key has no property record (property from the first arrival)."""
     return R.orphan_sale_properties(read_table(spark, folder, SALES), read_table(spark, folder, PROPERTIES))
 
 
 def sales_type_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale type codes carried with more than one description among kept sales."""
     return R.sales_type_code_conflicts(read_table(spark, folder, SALES))
 
 
 def property_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity intervals of each property's distinct versions (valid from, valid to, current)."""
     v = validity_intervals(read_table(spark, folder, PROPERTIES), "propertyKey")
     return v.select("propertyKey", "valid_from", "valid_to", "is_current", "lotSizeQty")
 
@@ -336,19 +359,23 @@ def property_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_arrival_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The first-arrived row of every sale key, the same under any partitioning."""
     return first_per_key(read_table(spark, folder, SALES), ["salesHistoryKey"])
 
 
 def fill_missing_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The property feed with NULL text replaced by 'Not Applicable'; numbers, dates and '' untouched."""
     return fill_text(read_table(spark, folder, PROPERTIES))
 
 
 def sale_day_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct sale timestamp text with the wall-clock day written in it."""
     texts = read_table(spark, folder, SALES).select("saleDate").where(F.col("saleDate").isNotNull()).distinct()
     return texts.select("saleDate", day_from_text("saleDate").alias("sale_day"))
 
 
 def sale_date_cutoff(spark: SparkSession, folder: str, cutoff: dt.date = S.SALE_CUTOFF) -> DataFrame:
+    """Sales whose sale day (the date at the start of ``saleDate``) is after ``cutoff``."""
     return S.sales_after(read_table(spark, folder, SALES), cutoff).select("salesHistoryKey", "saleDate", "arrival_seq")
 
 
@@ -363,11 +390,13 @@ def parse_parcel_code_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_all_null_columns(spark: SparkSession, folder: str, day: dt.date = RUN_DATE) -> DataFrame:
+    """Per column: kept = it has a non-NULL value, or it is protected."""
     rows = read_table(spark, folder, SALES).where(F.col("zone_date") == F.lit(day))
     return P.all_null_column_report(rows)
 
 
 def page_offset_limit(spark: SparkSession, folder: str, skip: int = 100, top: int = 10000) -> DataFrame:
+    """One page of the sales feed in arrival order: rows 101 to 10,100, with their positions."""
     sales = read_table(spark, folder, SALES)
     return page(sales, skip, top).select("position", "salesHistoryKey", "arrival_seq")
 
@@ -376,22 +405,27 @@ def page_offset_limit(spark: SparkSession, folder: str, skip: int = 100, top: in
 
 
 def check_unique_sales_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each non-NULL value of ``column`` held by more than one row, with its row count."""
     return Q.unique_violations(Inputs(spark, folder).fact_sales, "salesHistoryKey")
 
 
 def check_not_null_sales_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose ``column`` is NULL."""
     return Q.null_rows(Inputs(spark, folder).fact_sales, "salesHistoryKey").select("salesHistorySurKey")
 
 
 def check_non_negative_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole rows whose ``column`` is below zero; zero and NULL pass."""
     return Q.below_zero(Inputs(spark, folder).fact_sales, "saleAmt")
 
 
 def quality_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per check: failures (offending values for unique, rows otherwise) and passed."""
     return Q.check_report("fact_sales", Inputs(spark, folder).fact_sales, Q.FACT_SALES_CHECKS)
 
 
 def profile_table_structure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column: name, position, SQL type, non-NULL count and the table's row count."""
     return P.structure_profile(read_table(spark, folder, PROPERTIES))
 
 
@@ -408,10 +442,12 @@ INTERIOR_MEASURES = [
 
 
 def summary_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """count, mean, sample std, min, interpolated quartiles and max of each column."""
     return P.summary_statistics(read_table(spark, folder, INTERIORS), INTERIOR_MEASURES)
 
 
 def approx_summary_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch quartiles of sale amounts per sale type (rank error 1%), with exact min and max."""
     q = approx_quantiles(
         read_table(spark, folder, SALES), ["salesTypeCode"], "saleAmt", [0.25, 0.5, 0.75], ["q25", "q50", "q75"]
     )
@@ -427,6 +463,7 @@ def approx_summary_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_and_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (table, column): NULL count, rows, rows repeating a key, rows repeating a whole row."""
     t = read_tables(spark, folder, (SALES, PROPERTIES, INTERIORS))
     return P.missing_and_duplicate_counts(
         {
@@ -438,6 +475,7 @@ def missing_and_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows stored more than once, identical in every column: table, row id, copies."""
     t = read_tables(spark, folder, (SALES, PROPERTIES, INTERIORS, LANDING_PAGES))
     return P.exact_duplicate_rows(
         {
@@ -469,15 +507,18 @@ def parse_landing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_completeness_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected page offsets that are missing, failed or unreadable, per (feed, zone_date)."""
     return L.page_completeness(read_table(spark, folder, LANDING_PAGES))
 
 
 def new_sales_in_latest_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Page records whose sale key is not yet in the sales history, first record per key."""
     recs = L.parse_pages(read_table(spark, folder, LANDING_PAGES)).where(F.col("salesHistoryKey").isNotNull())
     return R.new_sales_in_pages(recs, read_table(spark, folder, SALES))
 
 
 def append_feed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed records carrying the page's landing date and arrival place."""
     earlier = read_table(spark, folder, SALES).withColumn("batch", F.lit(0))
     recs = L.records_with_landing_date(read_table(spark, folder, LANDING_PAGES)).withColumn("batch", F.lit(1))
     both = earlier.unionByName(recs, allowMissingColumns=True)
@@ -488,10 +529,12 @@ def append_feed_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replace_load_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the class table of the warehouse with the class feed in one step; returns it as stored."""
     return _warehouse(spark).replace("dim_property_class", read_table(spark, folder, CLASSES))
 
 
 def discover_and_scan_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed tables into a schema, list its tables and count each one's rows in one job."""
     wh = _warehouse(spark, "feeds")
     for name, df in read_tables(spark, folder, SOURCE_TABLES).items():
         wh.replace(name, df)
@@ -499,6 +542,7 @@ def discover_and_scan_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_warehouse_reload(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Rebuild and replace the six tables; returns (rows per table, fact check report)."""
     feeds = read_tables(spark, folder, SOURCE_TABLES)
     counts, report = W.full_reload(spark, feeds, _warehouse(spark), run_date, new_run_path(spark, "reload"))
     _warehouse(spark).replace("fact_sales_checks", report)
@@ -506,6 +550,7 @@ def full_warehouse_reload(spark: SparkSession, folder: str, run_date: dt.date =
 
 
 def publish_warehouse_if_checks_pass(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Build the six star tables and replace them in ``warehouse``; returns the stored tables."""
     feeds = read_tables(spark, folder, SOURCE_TABLES)
     wh = _warehouse(spark)
     W.build_and_load(spark, feeds, wh, run_date, new_run_path(spark, "reload"))
@@ -513,6 +558,7 @@ def publish_warehouse_if_checks_pass(spark: SparkSession, folder: str, run_date:
 
 
 def export_warehouse_to_columnar(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Build the six star tables and replace them in ``warehouse``; returns the stored tables."""
     feeds = read_tables(spark, folder, SOURCE_TABLES)
     wh = _warehouse(spark, "star")
     W.build_and_load(spark, feeds, wh, run_date, new_run_path(spark, "reload"))
@@ -520,6 +566,7 @@ def export_warehouse_to_columnar(spark: SparkSession, folder: str, run_date: dt.
 
 
 def export_table_to_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the property dimension to CSV with a header and read it back with every column as text."""
     dim = _warehouse(spark).replace("dim_property", Inputs(spark, folder).dim_property)
     path = new_run_path(spark, "dim_property_csv")
     write_csv(dim, path)
@@ -527,6 +574,7 @@ def export_table_to_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_feeds_to_dated_zones(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stage every feed to the landing zone, then copy the landed records to the working zone."""
     feeds = read_tables(spark, folder, FEED_TABLES)
     return Z.stage_feeds(spark, feeds, shared_path(spark, "starhouse", "zones"), run_date)
 
@@ -535,6 +583,7 @@ def stage_feeds_to_dated_zones(spark: SparkSession, folder: str, run_date: dt.da
 
 
 def upsert_current_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales state, merged one landing date at a time (newest arrival wins), with version counts."""
     cols = ["salesHistoryKey", "propertyKey", "salesTypeCode", "saleAmt", "saleDate", "zone_date", "arrival_seq"]
     wh = _warehouse(spark, "current")
     wh.truncate(["current_sales"])  # the merges start from an empty table
@@ -544,6 +593,7 @@ def upsert_current_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_current_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """Current property state, merged one landing date at a time (newest arrival wins)."""
     props = read_table(spark, folder, PROPERTIES)
     wh = _warehouse(spark, "current")
     wh.truncate(["current_properties"])  # the merges start from an empty table
@@ -573,6 +623,7 @@ def incremental_fact_load(spark: SparkSession, folder: str, run_date: dt.date =
 
 
 def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the sale price model and report its accuracy on held-out sales against the mean."""
     t = read_tables(spark, folder, (SALES, PROPERTIES, CLASSES, INTERIORS))
     feats = price_features(t[SALES], t[PROPERTIES], t[CLASSES], t[INTERIORS])
     model = train_price_model(feats)
@@ -583,6 +634,7 @@ def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing_pages_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored sales pages into a sales table, each object once; returns the table."""
     from starhouse.streaming.pages import pages_to_sales_stream, read_stream_output
 
     pages = read_table(spark, folder, LANDING_PAGES)
@@ -593,6 +645,7 @@ def stream_landing_pages_to_sales(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stream_sales_counts_by_landing_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the sales feed and count new keys, revisions and new amount per landing date."""
     from starhouse.streaming.counts import new_key_counts_stream, read_counts
 
     sales = read_table(spark, folder, SALES)
