@@ -224,6 +224,11 @@ def sales_velocity_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return R.sales_velocity_by_city(read_table(spark, folder, SALES), read_table(spark, folder, PROPERTIES))
 
 
+def resale_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of a year's sales that resell a property sold before, per city."""
+    return R.resale_share_by_year(read_table(spark, folder, SALES), read_table(spark, folder, PROPERTIES))
+
+
 def sales_per_property_skew(spark: SparkSession, folder: str) -> DataFrame:
     """How many properties have each number of distinct sales (all versions)."""
     return R.sales_per_property_skew(read_table(spark, folder, SALES))

@@ -419,3 +419,24 @@ def sales_velocity_by_city(sales: DataFrame, properties: DataFrame) -> DataFrame
     return join_null_safe(stats, means, ["city", "year"], "left").select(
         "city", "year", F.col("n").alias("pairs"), "median_days", "avg_days"
     )
+
+
+def resale_share_by_year(sales: DataFrame, properties: DataFrame) -> DataFrame:
+    """Share of a year's sales that resell a property sold before, per city.
+
+    Sales are those :func:`repeat_sale_price_change` orders (first arrival per
+    sale, readable day, positive amount); a sale is a resale when the property
+    has an earlier one among them.  Sales of properties without a record are
+    left out; city text is trimmed.
+    """
+    s = first_per_key(sales, ["salesHistoryKey"]).withColumn("sale_day", day_from_text("saleDate"))
+    s = s.where(F.col("sale_day").isNotNull() & (F.col("saleAmt") > 0)).select(
+        "salesHistoryKey", "propertyKey", "sale_day"
+    )
+    p = previous_in_group(s, ["propertyKey"], ["sale_day", "salesHistoryKey"], ["salesHistoryKey"], F.col("sale_day"))
+    props = first_per_key(properties, ["propertyKey"]).select("propertyKey", F.trim("propertyCityName").alias("city"))
+    j = lookup(p, props, "propertyKey", how="inner")
+    out = j.groupBy("city", F.year("sale_day").alias("year")).agg(
+        F.count(F.lit(1)).alias("sales"), F.count("prev_salesHistoryKey").alias("resales")
+    )
+    return out.withColumn("resale_share", F.col("resales") / F.col("sales"))
