@@ -269,6 +269,11 @@ def room_rollup_per_property(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).rollup
 
 
+def interior_area_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Floor records whose finished area is larger than their base area."""
+    return R.interior_area_outliers(Inputs(spark, folder).dim_dwellings_interior)
+
+
 def bedroom_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Parcels per (total bedrooms, total bathrooms)."""
     return R.bedroom_count_distribution(Inputs(spark, folder).rollup)

@@ -440,3 +440,10 @@ def resale_share_by_year(sales: DataFrame, properties: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sales"), F.count("prev_salesHistoryKey").alias("resales")
     )
     return out.withColumn("resale_share", F.col("resales") / F.col("sales"))
+
+
+def interior_area_outliers(dim_interiors: DataFrame) -> DataFrame:
+    """Floor records whose finished area is larger than their base area (both known)."""
+    return dim_interiors.where(F.col("finishedAreaSquareFeetQty") > F.col("baseAreaSquareFeetQty")).select(
+        "improvementInteriorKey", "realEstatePropertyCode", "baseAreaSquareFeetQty", "finishedAreaSquareFeetQty"
+    )
