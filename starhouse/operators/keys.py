@@ -103,13 +103,3 @@ def gapless_index(
         width = bucket_width(df, lead)
     with_b, offsets = bucket_offsets(df, lead, width)
     return number_rows(with_b, offsets, df.columns, order_by, name, start)
-
-
-def small_gapless_index(df: DataFrame, order_by: Sequence[str], name: str, start: int = 0) -> DataFrame:
-    """As :func:`gapless_index` in one window, for a table whose size is already bounded.
-
-    Only for small tables (a dimension of a few distinct values): all rows go
-    to one task.  Callers check the bound first.
-    """
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return df.withColumn(name, (F.row_number().over(w) - 1 + F.lit(start)).cast("bigint"))

@@ -1,4 +1,4 @@
-"""Dimension lookups: left equi-joins that broadcast only a side of checked size."""
+"""Dimension lookups: equi-joins that leave the join strategy to Spark."""
 
 from __future__ import annotations
 
@@ -7,47 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension up to this many rows is shipped to every task; beyond it the
-# lookup shuffles both sides (with adaptive execution splitting hot keys).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; stops counting past the bound."""
-    return df.limit(rows + 1).count() <= rows
-
 
 def lookup(
-    df: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    null_safe: bool = False,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-    size_proof: DataFrame | None = None,
+    df: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
     """Join ``dim`` to ``df`` on equal key columns, keeping ``df``'s rows (by default).
 
     Every matching dimension row is joined: a key held twice in ``dim`` doubles
     the row.  ``null_safe`` matches NULL keys to each other.
 
-    ``dim`` is broadcast only after a row count proves it small: the count runs
-    on ``size_proof`` when given (any cheaper DataFrame with at least as many
-    rows, such as the distinct key columns of a raw feed), else on ``dim``.
-    Otherwise both sides shuffle on the key and adaptive execution splits hot keys.
+    There is no broadcast hint: Spark ships ``dim`` to every task if its bytes,
+    known when the join starts, are under ``spark.sql.autoBroadcastJoinThreshold``,
+    and else shuffles both sides and splits hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    small = has_at_most(size_proof if size_proof is not None else dim, max_broadcast_rows)
-    right = F.broadcast(dim) if small else dim
     if not null_safe:
-        return df.join(right, keys, how)
+        return df.join(dim, keys, how)
     cond = None
     for k in keys:
-        c = df[k].eqNullSafe(right[k])
+        c = df[k].eqNullSafe(dim[k])
         cond = c if cond is None else cond & c
-    out = df.join(right, cond, how)
+    out = df.join(dim, cond, how)
     return out.select(
-        *[df[c] for c in df.columns], *[right[c] for c in dim.columns if c not in keys]
+        *[df[c] for c in df.columns], *[dim[c] for c in dim.columns if c not in keys]
     )
 
 

@@ -28,7 +28,7 @@ from starhouse.plans import reports as R
 from starhouse.plans import star as S
 from starhouse.plans import warehouse as W
 from starhouse.plans.incremental import upsert_by_landing_date
-from starhouse.plans.valuation import evaluate_price_model, price_features, train_price_model
+from starhouse.plans.valuation import estimate_prices, price_features, train_price_model
 from starhouse.session import new_run_path, shared_path
 from starhouse.sources import landing as L
 from starhouse.sources import zones as Z
@@ -68,7 +68,7 @@ class Inputs:
 
     @cached_property
     def sales_width(self) -> int:
-        return bucket_width(self.sales, "arrival_seq")
+        return bucket_width(self.clean, "arrival_seq")
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -85,19 +85,13 @@ class Inputs:
     def dim_sale_date(self) -> DataFrame:
         return S.build_dim_sale_date(self.table(CALENDAR))
 
-    @cached_property
-    def type_pairs(self) -> DataFrame:
-        """Distinct raw (code, description) pairs: a cheap bound on the sale-type dimension."""
-        return self.sales.select("salesTypeCode", "salesTypeDsc").distinct()
-
     @cached_property
     def dim_sales_type(self) -> DataFrame:
-        return S.build_dim_sales_type(self.clean, self.sales_width, self.type_pairs)
+        return S.build_dim_sales_type(self.clean, self.sales_width)
 
     def fact(self, extra: tuple[str, ...] = ()) -> DataFrame:
         return S.build_fact_sales(
-            self.clean, self.dim_sales_type, self.dim_sale_date, self.run_date, self.sales_width,
-            self.type_pairs, extra,
+            self.clean, self.dim_sales_type, self.dim_sale_date, self.run_date, self.sales_width, extra
         )
 
     @cached_property
@@ -633,11 +627,11 @@ def incremental_fact_load(spark: SparkSession, folder: str, run_date: dt.date =
 
 
 def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the sale price model and report its accuracy on held-out sales against the mean."""
+    """Price estimate of every kept sale, with the model's accuracy on held-out sales against the mean."""
     t = read_tables(spark, folder, (SALES, PROPERTIES, CLASSES, INTERIORS))
     feats = price_features(t[SALES], t[PROPERTIES], t[CLASSES], t[INTERIORS])
     model = train_price_model(feats)
-    return evaluate_price_model(model, feats)
+    return estimate_prices(model, feats)
 
 
 # ---- streaming -----------------------------------------------------------

@@ -74,8 +74,11 @@ def price_index_from_pairs(pairs: DataFrame) -> DataFrame:
     if k > 1:
         sol, *_ = np.linalg.lstsq(xtx[sub, sub], xty[sub], rcond=None)
         beta[1:] = sol
-        # A quarter with no pair linking it to the others has no information.
-        beta[1:][np.diag(xtx)[1:] == 0] = np.nan
+        # Only quarters that a chain of pairs links to the base have an index.
+        linked = np.arange(k) == 0
+        for _ in range(k):
+            linked |= (xtx[linked] != 0).any(axis=0)
+        beta[~linked] = np.nan
     rows = [
         (_quarter_start(q), None if np.isnan(beta[pos[q]]) else float(100.0 * np.exp(beta[pos[q]])), int(ending[pos[q]]))
         for q in quarters

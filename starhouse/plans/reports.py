@@ -27,8 +27,14 @@ def money_total(c: str = "saleAmt") -> Column:
 
 
 def money_average(c: str = "saleAmt") -> Column:
-    """Sum / non-NULL count, rounded half-up to cents, as DECIMAL(38,2)."""
-    return F.round(F.sum(c).cast(MONEY_TOTAL) / F.count(c), 2).cast(MONEY_TOTAL)
+    """Sum / non-NULL count, rounded half-up to cents once, as DECIMAL(38,2).
+
+    Integer division of cents is exact, whatever the number of rows.
+    """
+    total = F.sum(c).cast(MONEY_TOTAL)
+    cents, rows = (F.abs(total) * 100).cast("bigint"), F.count(c)
+    rounded = F.when(rows > 0, F.call_function("div", 2 * cents + rows, F.nullif(2 * rows, F.lit(0))))
+    return (F.signum(total).cast("int") * rounded * F.lit("0.01").cast("decimal(3,2)")).cast(MONEY_TOTAL)
 
 
 def _with_calendar_and_type(fact: DataFrame, dim_sale_date: DataFrame, dim_sales_type: DataFrame) -> DataFrame:
@@ -224,7 +230,7 @@ def revised_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_properties_sold(sales: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def approx_distinct_properties_sold(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per sale year: exact row count and a HyperLogLog++ estimate of distinct properties."""
     s = sales.withColumn("__day", day_from_text("saleDate")).where(F.col("__day").isNotNull())
     return s.groupBy(F.year("__day").alias("year")).agg(

@@ -18,7 +18,6 @@ Star tables:
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +32,8 @@ from starhouse.functions import (
     text_or_not_applicable,
 )
 from starhouse.operators.dedup import first_per_key
-from starhouse.operators.keys import bucket_width, gapless_index, small_gapless_index
-from starhouse.operators.lookup import has_at_most, lookup
+from starhouse.operators.keys import bucket_width, gapless_index
+from starhouse.operators.lookup import lookup
 
 # Sales on or before this day are not requested from the sales feed.
 SALE_CUTOFF = dt.date(1980, 1, 1)
@@ -80,27 +79,10 @@ def build_dim_sale_date(calendar: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many distinct sale types are numbered in one window (one task).
-SMALL_DIMENSION_ROWS = 100_000
-
-
-def build_dim_sales_type(
-    clean: DataFrame, width: int | None = None, size_proof: DataFrame | None = None
-) -> DataFrame:
-    """Distinct (code, description) pairs keyed 1, 2, ... by first arrival.
-
-    When ``size_proof`` (a DataFrame with at least as many rows as there are
-    pairs, e.g. the raw feed's distinct pairs) shows the dimension is small,
-    it is numbered in one window; otherwise by the bucketed parallel numbering.
-    """
-    pairs = clean.groupBy("salesTypeCode", "salesTypeDsc").agg(
-        F.min("arrival_seq").alias("first_seq")
-    )
-    order = ["first_seq", "salesTypeCode", "salesTypeDsc"]
-    if size_proof is not None and has_at_most(size_proof, SMALL_DIMENSION_ROWS):
-        keyed = small_gapless_index(pairs, order, "salesTypeKey", 1)
-    else:
-        keyed = gapless_index(pairs, order, "salesTypeKey", 1, width)
+def build_dim_sales_type(clean: DataFrame, width: int | None = None) -> DataFrame:
+    """Distinct (code, description) pairs keyed 1, 2, ... by first arrival."""
+    pairs = clean.groupBy("salesTypeCode", "salesTypeDsc").agg(F.min("arrival_seq").alias("first_seq"))
+    keyed = gapless_index(pairs, ["first_seq", "salesTypeCode", "salesTypeDsc"], "salesTypeKey", 1, width)
     return keyed.select("salesTypeCode", "salesTypeDsc", "salesTypeKey")
 
 
@@ -110,7 +92,6 @@ def build_fact_sales(
     dim_sale_date: DataFrame,
     run_date: dt.date | str | None = None,
     width: int | None = None,
-    types_size_proof: DataFrame | None = None,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per kept sale and sale type of its code, keyed 0, 1, ... gaplessly.
@@ -118,12 +99,7 @@ def build_fact_sales(
     A code with two descriptions yields two rows, as the lookup is by code alone.
     ``extra`` may name ``sale_day`` to keep each row's sale day.
     """
-    typed = lookup(
-        clean,
-        sales_types.select("salesTypeCode", "salesTypeKey"),
-        "salesTypeCode",
-        size_proof=types_size_proof,
-    )
+    typed = lookup(clean, sales_types.select("salesTypeCode", "salesTypeKey"), "salesTypeCode")
     days = dim_sale_date.select(F.col("saleDate").alias("__day"), "saleDateKey")
     dated = lookup(typed.withColumn("__day", day_from_text("saleDate")), days, "__day")
     fact = dated.select(
@@ -246,50 +222,6 @@ def unparsable_codes(df: DataFrame, key: str, code: str = "realEstatePropertyCod
     return df.where(~is_int_text(code)).select(key, F.col(code).alias("code_text"))
 
 
-@dataclass
-class Star:
-    """The six star tables of one build, as lazy plans."""
-
-    dim_sale_date: DataFrame
-    dim_sales_type: DataFrame
-    dim_property_class: DataFrame
-    dim_dwellings_interior: DataFrame
-    dim_property: DataFrame
-    fact_sales: DataFrame
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in STAR_TABLES}
-
-
-def build_star(
-    sales: DataFrame,
-    calendar: DataFrame,
-    properties: DataFrame,
-    classes: DataFrame,
-    interiors: DataFrame,
-    run_date: dt.date | str | None = None,
-) -> Star:
-    """All six star tables from one reading of the feeds."""
-    clean = cleaned_sales(sales)
-    sales_width = bucket_width(sales, "arrival_seq")
-    type_pairs = sales.select("salesTypeCode", "salesTypeDsc").distinct()
-    types = build_dim_sales_type(clean, sales_width, type_pairs)
-    dim_date = build_dim_sale_date(calendar)
-    fact = build_fact_sales(clean, types, dim_date, run_date, sales_width, type_pairs)
-    return Star(
-        dim_sale_date=dim_date,
-        dim_sales_type=types,
-        dim_property_class=build_dim_property_class(classes),
-        dim_dwellings_interior=build_dim_dwellings_interior(
-            interiors, run_date, bucket_width(interiors, "arrival_seq")
-        ),
-        dim_property=build_dim_property(properties, classes),
-        fact_sales=fact,
-    )
-
-
-
-
 def generate_calendar(spark, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """The calendar dimension for every day from ``start`` to ``end`` (inclusive).
 

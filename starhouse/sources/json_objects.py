@@ -26,7 +26,7 @@ def _objects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _readable(body, schema: StructType):
-    t = F.trim(body)
+    t = F.trim(body, F.lit(" \t\r\n"))
     parsed = F.from_json(body, ArrayType(schema))
     return F.coalesce(t.startswith("[") & t.endswith("]") & parsed.isNotNull(), F.lit(False))
 

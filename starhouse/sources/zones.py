@@ -85,6 +85,10 @@ def working_zone_report(spark: SparkSession, root: str, run_date: dt.date | str)
     per = lines.groupBy(rel.alias("path")).agg(
         F.count(F.lit(1)).alias("__lines"), F.count_if(~F.coalesce(good, F.lit(False))).alias("__bad")
     )
+    # Text files without a line give no row above; the listing has every file.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base).select(F.col("path").alias("__file"))
+    per = files.select(rel.alias("path")).distinct().join(per, "path", "left")
+    per = per.withColumns({c: F.coalesce(c, F.lit(0)) for c in ("__lines", "__bad")})
     ok = F.col("__bad") == 0
     return per.select(
         "path",

@@ -11,6 +11,7 @@ Everything is JVM-side DataFrame work: no Python state function.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +20,15 @@ from pyspark.sql.types import StructType
 from starhouse.operators.dedup import distinct_by, first_per_key
 
 
-def _seen_before(spark: SparkSession, seen_path: str, batch_id: int, key: str) -> DataFrame | None:
+def _seen_before(spark: SparkSession, seen_path: str, batch_id: int) -> DataFrame | None:
+    """Keys and arrival positions of earlier batches; None before any batch has written some."""
     try:
         seen = spark.read.parquet(seen_path)
-    except Exception:  # no batch has written keys yet
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return seen.where(F.col("batch") < batch_id).select(key).distinct()
+    return seen.where(F.col("batch") < batch_id).drop("batch")
 
 
 def new_key_counts_stream(
@@ -45,10 +49,12 @@ def new_key_counts_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         versions = distinct_by(batch)
+        before = _seen_before(spark, seen_path, batch_id)
+        if before is not None:  # a copy of a row counted in an earlier batch is no new version
+            versions = versions.join(before, [key, "arrival_seq"], "left_anti")
         firsts = first_per_key(versions, [key])
-        before = _seen_before(spark, seen_path, batch_id, key)
-        new = firsts if before is None else firsts.join(before, key, "left_anti")
-        new.select(key).write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
+        new = firsts if before is None else firsts.join(before.select(key), key, "left_anti")
+        versions.select(key, "arrival_seq").write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
         marked = versions.join(new.select(key, F.col("arrival_seq").alias("__first")), key, "left")
         is_new = F.col("arrival_seq") == F.col("__first")
         partial = marked.groupBy("zone_date").agg(

@@ -12,6 +12,7 @@ doubled, and no streaming state store is needed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,9 @@ from starhouse.sources.landing import distinct_objects, page_problems, parse_pag
 def _objects_before(spark: SparkSession, seen_path: str, batch_id: int) -> DataFrame | None:
     try:
         seen = spark.read.parquet(seen_path)
-    except Exception:  # no batch has recorded objects yet
+    except AnalysisException as e:  # no batch has recorded objects yet
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return seen.where(F.col("batch") < batch_id).select("object_key")
 

@@ -254,3 +254,26 @@ def test_conform_adds_declared_columns_as_null(spark, data_dir):
     assert [f.dataType for f in out.schema] == [f.dataType for f in DIM_PROPERTY_DECLARED]
     assert out.where("propertySurKey IS NOT NULL OR effectiveDate IS NOT NULL").count() == 0
     assert out.count() == dim.count()
+
+
+def test_average_is_rounded_once(spark):
+    """Made-up amounts whose mean lies just below half a cent, and on it."""
+    from starhouse.plans.reports import money_average
+
+    rows = spark.range(20_001).selectExpr("cast(if(id < 10000, 0.01, 0) as decimal(18,2)) as saleAmt")
+    assert str(rows.agg(money_average()).first()[0]) == "0.00"
+    tie = spark.createDataFrame([("0.01",), ("0.00",), (None,)], "a string").selectExpr("cast(a as decimal(18,2)) saleAmt")
+    assert str(tie.agg(money_average()).first()[0]) == "0.01"
+    assert tie.where("saleAmt is null").agg(money_average()).first()[0] is None
+
+
+def test_price_index_is_null_without_a_chain_to_the_base(spark):
+    import datetime as dt
+
+    from starhouse.plans.price_index import price_index_from_pairs
+
+    day = lambda year: dt.date(year, 1, 1)
+    pairs = [(day(2000), day(2001), 0.1), (day(2010), day(2011), 0.2)]
+    index = price_index_from_pairs(spark.createDataFrame(pairs, "prev_day date, sale_day date, log_ratio double"))
+    found = {r.quarter.year: r.price_index for r in index.collect()}
+    assert found[2000] == 100 and found[2001] > 100 and found[2010] is None and found[2011] is None

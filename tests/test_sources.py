@@ -134,3 +134,28 @@ def test_json_array_objects_in_arrival_order_with_bad_object_reported(spark, scr
     assert [(r.salesHistoryKey, r.pos) for r in recs] == [(1, 0), (2, 1), (3, 0)]
     rep = {os.path.basename(r.path): (r.rows, r.ok) for r in json_array_report(spark, f"{scratch}/working/2024-04-01", SALES_FIELDS).collect()}
     assert rep == {"sales_a.json": (2, True), "sales_b.json": (1, True), "sales_c.json": (None, False)}
+
+
+def test_a_missing_and_a_broken_page_do_not_end_the_feed(spark, scratch):
+    """Made-up archive of 6 pages of 2 records; page 2 is missing and page 3 is cut off."""
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from starhouse.sources.rest import read_paged_feed
+
+    pages = [(2 * i, 200, f'[{{"k": {2 * i}}}, {{"k": {2 * i + 1}}}]') for i in range(6) if i != 2]
+    pages[2] = (6, 200, '[{"k": 6}, {"k"')
+    spark.createDataFrame(pages, "page_skip long, http_status int, body string").write.parquet(f"{scratch}/pages")
+    schema = StructType([StructField("k", LongType())])
+    feed = read_paged_feed(
+        spark, f"{scratch}/pages", schema, fetch="starhouse.sources.rest:archive_fetch", top=2, stripes=2, retries=0,
+        backoff=0, bad_pages="skip",
+    )
+    assert sorted(r.k for r in feed.collect()) == [0, 1, 2, 3, 8, 9, 10, 11]
+
+
+def test_json_arrays_may_have_line_breaks_around_them(spark):
+    from starhouse.sources.landing import is_json_array_text
+
+    bodies = [("\r\n [{}]\n",), ('\n[{"salesHistoryKey": 1}\n',), ("[]\n",), (None,)]
+    rows = spark.createDataFrame(bodies, "body string")
+    assert [r[0] for r in rows.select(is_json_array_text(rows.body)).collect()] == [True, False, True, False]
