@@ -30,6 +30,8 @@ MIN_WORDS = 10
 BANDS, BAND_ROWS = 8, 3
 #: Every run of so many words has a cut; passages of over 50 words share a whole piece in 99 % of cases.
 CUT_WINDOW = 20
+#: Lines of small bands that are compared together, and lines of a large band in one block.
+TOGETHER, BLOCK = 250, 1000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -123,7 +125,7 @@ def similar_lines(docs: DataFrame, text_column: str, found: DataFrame) -> DataFr
     Lines equal in every character are one node before any comparison.  In each
     band the members are compared with the smallest one, which keeps large groups
     of copies linear.  Members that this leaves in different components are then
-    compared with one another, so no link of the band is lost.
+    compared with one another in blocks, so no link of the band is lost.
     """
     banded = found.where("bands is not null").select("content", F.explode("bands").alias("band")).distinct()
     shared = banded.groupBy("band").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b")
@@ -140,10 +142,50 @@ def similar_lines(docs: DataFrame, text_column: str, found: DataFrame) -> DataFr
         "band", "content", F.coalesce("component", "content").alias("component")
     )
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rest = placed.join(split.select("band"), "band")
-    left, right = (rest.select("band", F.col("content").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-    across = left.join(right, "band").where("in_a < in_b").select("a", "b").distinct()
-    return connected_components(to_first.unionByName(_verified(across, sets)))
+    rest = stage(placed.join(split.select("band"), "band").select("band", "content"), "undecided")
+    return connected_components(to_first.unionByName(_linked_in_blocks(rest, sets)))
+
+
+def _linked_in_blocks(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar lines of each band, without a row per pair.
+
+    Small bands share a block and large ones are spread over several; every two
+    blocks of a band meet in one task.  Only families of lines that resemble each
+    other without being near duplicates need more than one block.
+    """
+    groups = max(1, rest.count() // TOGETHER)
+    members = rest.select(F.pmod(F.xxhash64("band"), F.lit(groups)).alias("group"), "content").distinct()
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
+    own = F.pmod(F.xxhash64("content", F.lit(1)), "blocks")
+    dealt = members.join(sizes, "group").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "content")
+    return dealt.join(sets, "content").groupBy("group", "i", "j").applyInPandas(_links, "a long, b long")
+
+
+def _links(block: pd.DataFrame) -> pd.DataFrame:
+    """Each line of the block with the smallest line it is connected to by links of the block."""
+    contents = block["content"].to_numpy()
+    sizes = block["shingles"].map(len).to_numpy()
+    row = np.repeat(np.arange(len(block)), sizes)
+    _, column, seen = np.unique(np.concatenate(block["shingles"].to_list()), return_inverse=True, return_counts=True)
+    place = np.cumsum(seen > 1) - 1
+    row, column = row[seen[column] > 1], place[column[seen[column] > 1]]
+    common = np.zeros((len(block), len(block)), np.float32)
+    for at in range(0, int(place[-1]) + 1, BLOCK):
+        now = (column >= at) & (column < at + BLOCK)
+        has = np.zeros((len(block), BLOCK), np.float32)
+        has[row[now], column[now] - at] = 1
+        common += has @ has.T
+    linked = common >= SIMILARITY * (sizes[:, None] + sizes[None, :] - common)
+    lowest = contents
+    while True:
+        lower = np.where(linked, lowest[None, :], np.iinfo(np.int64).max).min(axis=1)
+        lower = np.minimum(lower, lowest)
+        if (lower == lowest).all():
+            break
+        lowest = lower
+    moved = lowest != contents
+    return pd.DataFrame({"a": lowest[moved], "b": contents[moved]})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
