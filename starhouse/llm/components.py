@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = cut_lineage(_hang_smaller(_hang_larger(stars)))
         now = _digest(stars)
         if now == seen:
-            return stars.select("node", F.col("root").alias("component"))
+            roots = stars.select(F.col("root").alias("node"), F.col("root").alias("component")).distinct()
+            return stars.select("node", F.col("root").alias("component")).unionByName(roots)
         seen = now
 
 

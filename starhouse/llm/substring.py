@@ -25,7 +25,8 @@ from starhouse.llm.staging import document_key, stage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-MIN_WORDS = 10
+#: Shorter lines, such as headings and licence notes, may repeat; inner passages are pieces of longer repeats.
+MIN_LINE_WORDS, MIN_WORDS = 30, 10
 #: With 8 bands of 3 rows, 99.7 % of pairs at similarity 0.8 meet in a band, and more above.
 BANDS, BAND_ROWS = 8, 3
 #: Every run of so many words has a cut; passages of over 50 words share a whole piece in 99 % of cases.
@@ -34,6 +35,7 @@ CUT_WINDOW = 20
 TOGETHER, BLOCK = 250, 1000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -46,10 +48,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def _run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each run words[start:end], equal for equal runs wherever they are."""
-    back = np.cumprod(np.full(len(words) + 1, BASE))[::-1]
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(words * back[: len(words)])])
-    # Equal runs differ by a power of BASE; multiplying by the power of the start evens that out.
-    return _mix((sums[ends] - sums[starts]) * np.cumprod(np.full(len(words) + 1, BASE))[starts])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(words * np.cumprod(np.full(len(words), BASE)))])
+    # Sums of equal runs differ by the power of BASE at their start, which is divided out.
+    return _mix((sums[ends] - sums[starts]) * np.cumprod(np.full(len(words) + 1, INVERSE))[starts])
 
 
 def paragraphs(text: str) -> list[tuple[int, int, int, list[int] | None]]:
@@ -62,7 +63,7 @@ def paragraphs(text: str) -> list[tuple[int, int, int, list[int] | None]]:
         return []
     words = _mix(words + BASE)
     first = np.cumsum(sizes) - sizes
-    long_lines = np.flatnonzero(sizes >= MIN_WORDS)
+    long_lines = np.flatnonzero(sizes >= MIN_LINE_WORDS)
     found: list[tuple[int, int, int, list[int] | None]] = []
     if len(long_lines):
         at = np.arange(len(words) - SHINGLE_WORDS + 1)

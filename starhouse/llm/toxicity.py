@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.letters import CODE, trigram_model
@@ -34,7 +34,7 @@ SIGN, AGAIN, BETWEEN = math.log(0.2), math.log(0.3), math.log(0.5)
 SEPARATORS = ".-_*"
 DISGUISED = re.compile(r"[0-9@$!|+(](?=[a-z])|[a-z][0-9@$|](?=[0-9@$!|]*[a-z])|([a-z])\1\1|^[a-z0-9@$!](?:[.\-_*][a-z0-9@$!]){2,}$")
 EDGES = ".,;:!?\"'()[]{}<>*#%&$|-_/"
-#: At most so many labelled texts of either class, chosen by a hash of the text, are learned from.
+#: At most so many labelled texts of either class, chosen by a hash of the id, are learned from.
 MAX_LABELLED = 5_000
 #: A word or beginning counts only if this share of the toxic texts has it, so copies of one text teach nothing.
 MIN_SHARE = 0.01
@@ -147,8 +147,8 @@ def score(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
     if not 0 < share < 1:
         return texts.select(F.col("id").alias(id_column), F.lit(float(share)).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("id"))
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= MAX_LABELLED).drop("place")
+    of_class = lambda toxic: known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id")).limit(MAX_LABELLED)
+    chosen = of_class(0).unionByName(of_class(1))
     sample = stage(texts.join(F.broadcast(chosen), "id").dropDuplicates(["text"]).select("text", "toxic"), "labelled")
     lexicon = learn_lexicon(sample, model)
     columns = VectorAssembler(inputCols=["strongest", "second"], outputCol="features")

@@ -74,7 +74,8 @@ def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
         head = [line]
         while (line := stream.readline()).strip():
             head.append(line)
-        headers = dict(x.decode("utf-8").strip().split(": ", 1) if b": " in x else (x.decode("utf-8").strip().rstrip(":"), "") for x in head[1:])
+        fields = (line.decode("utf-8").partition(":") for line in head[1:])
+        headers = {name: value.strip() for name, _, value in fields}
         payload = stream.read(int(headers["Content-Length"]))
         yield headers, payload, b"".join(head) + b"\r\n" + payload + b"\r\n\r\n"
 
