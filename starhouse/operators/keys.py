@@ -54,13 +54,16 @@ def bucket_width(
     return max(1, math.ceil((float(hi) - float(lo) + 1) / buckets))
 
 
-def bucket_offsets(df: DataFrame, lead: str, width: int) -> tuple[DataFrame, DataFrame]:
+def bucket_offsets(
+    df: DataFrame, lead: str, width: int, first_by: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Rows tagged with their bucket ``__b``, and per bucket its row count and offset.
 
     The offsets table has one row per bucket (``__b``, ``__n``, ``__off``), a
     bounded size since the bucket count is capped.
     """
-    with_b = df.withColumn("__b", F.floor(_as_number(df, lead) / F.lit(width)))
+    bucket = F.floor(_as_number(df, lead) / F.lit(width))
+    with_b = df.withColumn("__b", F.struct(first_by, bucket.alias("b")) if first_by else bucket)
     counts = with_b.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(F.col("__b").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
@@ -92,14 +95,17 @@ def gapless_index(
     name: str,
     start: int = 0,
     width: int | None = None,
+    first_by: str | None = None,
 ) -> DataFrame:
     """Add ``name``: start, start+1, ... without gaps in ``order_by`` order.
 
     ``order_by`` is ascending with NULLs first and must be total (rows that tie
     on it must be identical).  The leading column is numeric or a date.
+    ``first_by`` names a column of few values, such as a landing date, that comes
+    before ``order_by``; each of its values has buckets of its own.
     """
     lead = order_by[0]
     if width is None:
         width = bucket_width(df, lead)
-    with_b, offsets = bucket_offsets(df, lead, width)
+    with_b, offsets = bucket_offsets(df, lead, width, first_by)
     return number_rows(with_b, offsets, df.columns, order_by, name, start)

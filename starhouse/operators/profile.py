@@ -85,7 +85,9 @@ def summary_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quart = exact_quantiles(long_, ["column_name"], "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    # Equal values are counted before they are shuffled.
+    values = long_.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    quart = exact_quantiles(values, ["column_name"], "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], "rows")
     return basic.join(quart.drop("n"), "column_name", "left").select(
         "column_name",
         "count",

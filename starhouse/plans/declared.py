@@ -9,9 +9,15 @@ limit, so :func:`starhouse.operators.quality.schema_violations` reports it.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
+from starhouse.operators.quality import conform
+from starhouse.sources.catalog import Warehouse
+
 TEXT_LIMIT = 255
 
 
@@ -93,3 +99,36 @@ def create_declared_tables(spark: SparkSession, database: str, root: str) -> lis
         )
         made.append(name)
     return made
+
+
+def load_declared(warehouse: Warehouse, star: Mapping[str, DataFrame], staging: str) -> DataFrame:
+    """Load star tables into their declared tables, enforcing keys and text limits.
+
+    A row with a NULL key or a text over the limit is refused, and of rows with one
+    key a single one is loaded.  Refused rows are kept in ``<table>_refused`` with
+    their ``reason``.  Returns offered, loaded and refused rows per table.
+    """
+    create_declared_tables(warehouse.spark, warehouse.database, warehouse.root)
+    out = None
+    for name, rows in star.items():
+        schema, key = DECLARED[name]
+        too_long = F.lit(False)
+        for f in schema.fields:
+            if f.dataType == T:
+                too_long = too_long | F.coalesce(F.length(f.name) > TEXT_LIMIT, F.lit(False))
+        reason = F.when(F.col(key).isNull(), "null_key").when(too_long, "too_long")
+        # Written first, so that row ids stay the same.
+        conform(rows, schema).withColumns({"reason": reason, "row_id": F.monotonically_increasing_id()}).write.parquet(f"{staging}/{name}")
+        checked = warehouse.spark.read.parquet(f"{staging}/{name}")
+        chosen = checked.where("reason is null").groupBy(key).agg(F.min("row_id").alias("row_id"))
+        checked = checked.join(chosen.select("row_id", F.lit(True).alias("chosen")), "row_id", "left")
+        loaded = warehouse.replace(name, checked.where("chosen").select(*schema.names))
+        refused = checked.where("chosen is null").select(*schema.names, F.coalesce("reason", F.lit("repeated_key")).alias("reason"))
+        refused = warehouse.replace(f"{name}_refused", refused)
+        reasons = loaded.select(F.lit("loaded").alias("reason")).unionByName(refused.select("reason"))
+        part = reasons.agg(
+            F.count(F.lit(1)).alias("offered"),
+            *(F.count_if(F.col("reason") == r).alias(r) for r in ("loaded", "null_key", "too_long", "repeated_key")),
+        ).select(F.lit(name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out

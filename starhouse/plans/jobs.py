@@ -27,22 +27,28 @@ from starhouse.operators.quantiles import approx_quantiles
 from starhouse.plans import reports as R
 from starhouse.plans import star as S
 from starhouse.plans import warehouse as W
-from starhouse.plans.incremental import upsert_by_landing_date
+from starhouse.plans.comparables import value_by_comparable_sales
+from starhouse.plans.declared import load_declared
+from starhouse.plans.incremental import add_to_fact, land_newest, newest_rows, yearly_totals_by_version
 from starhouse.plans.valuation import estimate_prices, price_features, train_price_model
 from starhouse.session import new_run_path, shared_path
 from starhouse.sources import landing as L
 from starhouse.sources import zones as Z
 from starhouse.sources.catalog import Warehouse
+from starhouse.sources.dated import DatedTables
+from starhouse.sources.feeds import FEEDS
 from starhouse.sources.files import read_csv_as_text, read_csv_typed, write_csv
 from starhouse.sources.tables import (
     CALENDAR,
     CLASSES,
+    FEED_PAGES,
     FEED_TABLES,
     INTERIORS,
     LANDING_PAGES,
     PROPERTIES,
     SALES,
     SOURCE_TABLES,
+    VERIFIED_SALES,
     read_table,
     read_tables,
     table_glob,
@@ -109,7 +115,7 @@ class Inputs:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return S.room_rollup(self.dim_dwellings_interior)
+        return S.room_rollup(S.floor_records(self.table(INTERIORS)))
 
 
 def _warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
@@ -243,7 +249,7 @@ def fact_dimension_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Fact keys that find no row in their dimension (sale type, calendar day, property, floor records)."""
     inp = Inputs(spark, folder)
     return R.fact_dimension_coverage(
-        inp.fact_sales,
+        _warehouse(spark).replace("fact_sales", inp.fact_sales),
         [
             ("salesTypeKey", "dim_sales_type", inp.dim_sales_type, "salesTypeKey"),
             ("saleDateKey", "dim_sale_date", inp.dim_sale_date, "saleDateKey"),
@@ -295,6 +301,24 @@ def property_validity_and_surrogate(spark: SparkSession, folder: str, run_date:
     return keyed.drop("arrival_seq")
 
 
+def reconcile_sales_feed_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing date, what became of the feed's rows and the fact rows made from them."""
+    inp = Inputs(spark, folder)
+    return R.reconcile_sales_feed_to_fact(inp.sales, inp.dim_sales_type, inp.dim_sale_date)
+
+
+def sale_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Market sales priced far outside their property class and year."""
+    return R.sale_price_outliers(read_table(spark, folder, SALES), read_table(spark, folder, PROPERTIES))
+
+
+def value_properties_by_comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Market value of each property from the latest sales of the most similar ones."""
+    return value_by_comparable_sales(
+        read_table(spark, folder, VERIFIED_SALES), read_table(spark, folder, PROPERTIES), read_table(spark, folder, INTERIORS)
+    )
+
+
 # ---- feed reports --------------------------------------------------------
 
 
@@ -583,44 +607,79 @@ def stage_feeds_to_dated_zones(spark: SparkSession, folder: str, run_date: dt.da
     return Z.stage_feeds(spark, feeds, shared_path(spark, "starhouse", "zones"), run_date)
 
 
+def load_declared_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star into its declared tables; rows offered, loaded and refused per table."""
+    inp = Inputs(spark, folder)
+    star = {
+        "dim_sale_date": inp.dim_sale_date,
+        "dim_sales_type": inp.dim_sales_type,
+        "dim_property_class": S.build_dim_property_class(inp.table(CLASSES)),
+        "dim_dwellings_interior": inp.dim_dwellings_interior,
+        "dim_property": inp.dim_property,
+        "fact_sales": inp.fact_sales,
+    }
+    return load_declared(_warehouse(spark, "declared"), star, new_run_path(spark, "declared"))
+
+
+def restore_warehouse_from_pages(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Rebuild the star from the archived pages of all feeds; returns the fact with its dimensions.
+
+    Page offsets without a readable object are listed in the table ``lost_pages``.
+    """
+    others = read_table(spark, folder, FEED_PAGES)
+    feeds, lost = {CALENDAR: read_table(spark, folder, CALENDAR)}, None
+    staging = new_run_path(spark, "restored")
+    for spec in FEEDS:
+        pages = read_table(spark, folder, LANDING_PAGES) if spec.table == SALES else others.where(F.col("feed") == spec.endpoint)
+        L.restored_feed(pages, spec.fields).write.parquet(f"{staging}/{spec.table}")
+        feeds[spec.table] = spark.read.parquet(f"{staging}/{spec.table}")
+        gone = L.lost_pages(pages, spec.fields)
+        lost = gone if lost is None else lost.unionByName(gone)
+    wh = _warehouse(spark, "restored")
+    wh.replace("lost_pages", lost)
+    star = W.build_and_load(spark, feeds, wh, run_date, staging)
+    return R.fact_with_dimensions(
+        star["fact_sales"], star["dim_sales_type"], star["dim_property"], S.room_rollup(star["dim_dwellings_interior"])
+    )
+
+
 # ---- incremental ---------------------------------------------------------
 
 
-def upsert_current_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sales state, merged one landing date at a time (newest arrival wins), with version counts."""
+def _dated_tables(spark: SparkSession, root: str | None) -> DatedTables:
+    return DatedTables(spark, root or new_run_path(spark, "dated_tables"))
+
+
+def upsert_current_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current sales (newest arrival per key) with version counts, kept up by landing date.
+
+    ``root`` is the folder of the stored table; a later run adds only what landed
+    since.  Without it the table starts empty in a new folder.
+    """
     cols = ["salesHistoryKey", "propertyKey", "salesTypeCode", "saleAmt", "saleDate", "zone_date", "arrival_seq"]
-    wh = _warehouse(spark, "current")
-    wh.truncate(["current_sales"])  # the merges start from an empty table
-    return upsert_by_landing_date(
-        wh, "current_sales", read_table(spark, folder, SALES), "salesHistoryKey", cols, count_versions=True
-    )
+    landed = land_newest(_dated_tables(spark, root), "sales", read_table(spark, folder, SALES), "salesHistoryKey", cols)
+    return newest_rows(landed, "salesHistoryKey", cols)
 
 
-def upsert_current_properties(spark: SparkSession, folder: str) -> DataFrame:
-    """Current property state, merged one landing date at a time (newest arrival wins)."""
+def upsert_current_properties(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current properties (newest arrival per key), kept up by landing date under ``root``."""
     props = read_table(spark, folder, PROPERTIES)
-    wh = _warehouse(spark, "current")
-    wh.truncate(["current_properties"])  # the merges start from an empty table
-    out = upsert_by_landing_date(wh, "current_properties", props, "propertyKey", props.columns)
-    return out.select("propertyKey", "lotSizeQty", "propertyClassTypeDsc", "zone_date", "arrival_seq")
+    landed = land_newest(_dated_tables(spark, root), "properties", props, "propertyKey", props.columns)
+    return newest_rows(landed, "propertyKey", props.columns).select(
+        "propertyKey", "lotSizeQty", "propertyClassTypeDsc", "zone_date", "arrival_seq"
+    )
 
 
-def incremental_fact_load(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Fact over all but the newest landing date, then the newest date added incrementally."""
-    from starhouse.plans.incremental import incremental_fact_load as load
+def yearly_totals_by_warehouse_version(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Yearly sales and totals as the sales table stood after each landing date, to show restatements."""
+    cols = ["salesHistoryKey", "saleAmt", "saleDate", "arrival_seq"]
+    landed = land_newest(_dated_tables(spark, root), "sales", read_table(spark, folder, SALES), "salesHistoryKey", cols)
+    return yearly_totals_by_version(landed)
 
-    sales = read_table(spark, folder, SALES)
-    newest = sales.agg(F.max("zone_date")).first()[0]
-    older = sales.where(F.col("zone_date") < F.lit(newest))
-    wh = _warehouse(spark, "incremental")
-    clean = S.cleaned_sales(older)
-    width = bucket_width(sales, "arrival_seq")
-    types = wh.replace("dim_sales_type", S.build_dim_sales_type(clean, width))
-    dim_date = wh.replace("dim_sale_date", S.build_dim_sale_date(read_table(spark, folder, CALENDAR)))
-    fact = wh.replace("fact_sales", S.build_fact_sales(clean, types, dim_date, run_date, width))
-    rows, new_types = load(fact, types, dim_date, sales.where(F.col("zone_date") == F.lit(newest)), run_date)
-    wh.replace("dim_sales_type", types.unionByName(new_types))
-    return wh.replace("fact_sales", fact.unionByName(rows))
+
+def incremental_fact_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The sales fact under ``root`` after adding the landing dates it lacks; stored rows and keys stay."""
+    return add_to_fact(_dated_tables(spark, root), read_table(spark, folder, SALES), Inputs(spark, folder).dim_sale_date)
 
 
 # ---- model ---------------------------------------------------------------

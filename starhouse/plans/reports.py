@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions import NOT_APPLICABLE, day_from_text, int_from_text
+from starhouse.functions import NOT_APPLICABLE, day_from_text, int_from_text, text_or_not_applicable
 from starhouse.operators.dedup import distinct_by, first_per_key
 from starhouse.operators.lookup import join_null_safe, lookup
 from starhouse.operators.quantiles import exact_quantiles
 from starhouse.operators.sequence import previous_in_group
-from starhouse.plans.star import cleaned_sales
+from starhouse.plans.star import SALE_CUTOFF, cleaned_sales, sales_after
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -177,6 +177,17 @@ def fact_with_property_attributes(fact: DataFrame, dim_property: DataFrame, roll
     )
 
 
+def fact_with_dimensions(fact: DataFrame, sales_types: DataFrame, dim_property: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Each fact row with its sale type, every row of its property, and the parcel's rooms."""
+    p = dim_property.select("propertyKey", "propertyCityName", "lotSizeQty", "propertyClassTypeKey")
+    f = lookup(fact, sales_types.select("salesTypeKey", "salesTypeDsc"), "salesTypeKey")
+    f = lookup(f, p, "propertyKey")
+    return lookup(f, rollup.withColumnRenamed("realestatepropertycode", "realEstatePropertyCode"), "realEstatePropertyCode").select(
+        "salesHistorySurKey", "salesHistoryKey", "saleDateKey", "saleAmt", "salesTypeDsc", "propertyKey",
+        "propertyCityName", "lotSizeQty", "propertyClassTypeKey", "bedroomcnt", "bathroomcnt",
+    )
+
+
 def sales_missing_calendar_day(fact_with_day: DataFrame) -> DataFrame:
     """Fact rows without a calendar key, per month of their sale day."""
     return (
@@ -453,3 +464,60 @@ def interior_area_outliers(dim_interiors: DataFrame) -> DataFrame:
     return dim_interiors.where(F.col("finishedAreaSquareFeetQty") > F.col("baseAreaSquareFeetQty")).select(
         "improvementInteriorKey", "realEstatePropertyCode", "baseAreaSquareFeetQty", "finishedAreaSquareFeetQty"
     )
+
+
+def reconcile_sales_feed_to_fact(sales: DataFrame, sales_types: DataFrame, dim_sale_date: DataFrame) -> DataFrame:
+    """What became of every sales feed row, per landing date, with the fact rows made from it.
+
+    Outcomes, the first that applies: 'copy' (a further row of one arrival),
+    'no_date', 'before_cutoff', 'repeated_key' (the sale arrived before), 'loaded'.
+    A loaded sale makes one fact row for each sale type of its code.
+    """
+    columns = ["arrival_seq", "zone_date", "salesHistoryKey", "salesTypeCode", "saleAmt", "saleDate"]
+    rows = sales.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = rows.withColumn("sale_day", day_from_text("saleDate"))
+    firsts = sales_after(rows).groupBy("salesHistoryKey").agg(F.min("arrival_seq").alias("arrival_seq"))
+    rows = rows.join(firsts.select("arrival_seq", F.lit(True).alias("first")), "arrival_seq", "left")
+    types = sales_types.groupBy("salesTypeCode").agg(F.count(F.lit(1)).alias("types"))
+    days = dim_sale_date.groupBy(F.col("saleDate").alias("sale_day")).agg(F.count(F.lit(1)).alias("days"))
+    rows = rows.withColumn("salesTypeCode", text_or_not_applicable("salesTypeCode"))
+    rows = lookup(lookup(rows, types, "salesTypeCode"), days, "sale_day")
+    outcome = (
+        F.when(F.col("sale_day").isNull(), "no_date")
+        .when(F.col("sale_day") <= F.lit(SALE_CUTOFF), "before_cutoff")
+        .when(F.col("first"), "loaded")
+        .otherwise("repeated_key")
+    )
+    made = F.when(outcome == "loaded", F.coalesce("types", F.lit(1)) * F.coalesce("days", F.lit(1))).otherwise(0)
+
+    def part(name, n, fact_rows):
+        return F.struct(name.alias("outcome"), n.alias("n"), fact_rows.alias("made"))
+
+    parts = F.array(part(outcome, F.lit(1).cast("bigint"), made), part(F.lit("copy"), F.col("copies") - 1, F.lit(0).cast("bigint")))
+    each = rows.select("zone_date", "saleAmt", F.inline(parts)).where("n > 0")
+    return each.groupBy("zone_date", "outcome").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.col("saleAmt") * F.col("n").cast("decimal(18,0)")).cast(MONEY_TOTAL).alias("amt"),
+        F.sum("made").alias("fact_rows"),
+        F.sum(F.when(F.col("made") > 0, F.col("saleAmt") * F.col("made").cast("decimal(18,0)"))).cast(MONEY_TOTAL).alias("fact_amt"),
+    )
+
+
+def sale_price_outliers(sales: DataFrame, properties: DataFrame) -> DataFrame:
+    """Market sales priced far outside the quartiles of their property class and sale year.
+
+    Prices spread by factors, so the fences are the quartiles times or divided by
+    the third power of their ratio.
+    """
+    s = cleaned_sales(sales).where((F.col("salesTypeCode") == "1") & (F.col("saleAmt") > 0)).select(
+        "salesHistoryKey", "propertyKey", F.year(day_from_text("saleDate")).alias("year"), "saleAmt"
+    )
+    p = first_per_key(properties, ["propertyKey"]).select("propertyKey", "propertyClassTypeDsc")
+    s = lookup(s, p.where("propertyClassTypeDsc is not null"), "propertyKey", how="inner")
+    group = ["propertyClassTypeDsc", "year"]
+    quartiles = exact_quantiles(s, group, "saleAmt", [0.25, 0.75], ["q1", "q3"]).drop("n")
+    spread = F.pow(F.col("q3") / F.col("q1"), 3)
+    amt = F.col("saleAmt").cast("double")
+    return lookup(s, quartiles, group, how="inner").where((amt > F.col("q3") * spread) | (amt < F.col("q1") / spread)).select(
+        "salesHistoryKey", "propertyKey", *group, "saleAmt", "q1", "q3"
+    )

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions import (
@@ -100,19 +100,7 @@ def build_fact_sales(
     ``extra`` may name ``sale_day`` to keep each row's sale day.
     """
     typed = lookup(clean, sales_types.select("salesTypeCode", "salesTypeKey"), "salesTypeCode")
-    days = dim_sale_date.select(F.col("saleDate").alias("__day"), "saleDateKey")
-    dated = lookup(typed.withColumn("__day", day_from_text("saleDate")), days, "__day")
-    fact = dated.select(
-        run_date_lit(run_date).alias("etlDate"),
-        "salesHistoryKey",
-        int_from_text("realEstatePropertyCode").alias("realEstatePropertyCode"),
-        "propertyKey",
-        F.col("salesTypeKey").cast("bigint").alias("salesTypeKey"),
-        "saleDateKey",
-        "saleAmt",
-        "arrival_seq",
-        *([F.col("__day").alias("sale_day")] if "sale_day" in extra else []),
-    )
+    fact = fact_rows(typed, dim_sale_date, run_date_lit(run_date))
     keyed = gapless_index(
         fact, ["arrival_seq", "salesTypeKey", "saleDateKey"], "salesHistorySurKey", 0, width
     )
@@ -129,6 +117,22 @@ def build_fact_sales(
     )
 
 
+def fact_rows(typed: DataFrame, dim_sale_date: DataFrame, etl_date: Column) -> DataFrame:
+    """Sales with their type keys as fact rows not numbered yet, with ``arrival_seq`` and ``sale_day``."""
+    days = dim_sale_date.select(F.col("saleDate").alias("sale_day"), "saleDateKey")
+    return lookup(typed.withColumn("sale_day", day_from_text("saleDate")), days, "sale_day").select(
+        etl_date.alias("etlDate"),
+        "salesHistoryKey",
+        int_from_text("realEstatePropertyCode").alias("realEstatePropertyCode"),
+        "propertyKey",
+        F.col("salesTypeKey").cast("bigint").alias("salesTypeKey"),
+        "saleDateKey",
+        "saleAmt",
+        "arrival_seq",
+        "sale_day",
+    )
+
+
 def build_dim_property_class(classes: DataFrame) -> DataFrame:
     """The class feed unchanged: no dedup, trimming or filling."""
     return classes.select("propertyClassTypeKey", "propertyClassTypeCode", "propertyClassTypeDsc")
@@ -185,20 +189,24 @@ INTERIOR_COLUMNS = [
 ]
 
 
+def floor_records(interiors: DataFrame) -> DataFrame:
+    """First arrival per floor record, with its parcel code as a number."""
+    kept = first_per_key(interiors, ["improvementInteriorKey"])
+    return kept.withColumn("realEstatePropertyCode", int_from_text("realEstatePropertyCode"))
+
+
 def build_dim_dwellings_interior(
     interiors: DataFrame, run_date: dt.date | str | None = None, width: int | None = None
 ) -> DataFrame:
     """First arrival per floor record, filled text, validity stamps, key from 0."""
-    kept = first_per_key(interiors, ["improvementInteriorKey"]).drop("zone_date")
-    kept = kept.withColumn("realEstatePropertyCode", int_from_text("realEstatePropertyCode"))
-    stamped = fill_missing_text(kept).withColumns(
+    stamped = fill_missing_text(floor_records(interiors).drop("zone_date")).withColumns(
         {"expirationDate": F.lit(OPEN_END), "effectiveDate": run_date_lit(run_date)}
     )
     keyed = gapless_index(stamped, ["arrival_seq"], "dwellingsInteriorSurKey", 0, width)
     return keyed.select(*INTERIOR_COLUMNS, "expirationDate", "effectiveDate", "dwellingsInteriorSurKey")
 
 
-def room_rollup(dim_interiors: DataFrame) -> DataFrame:
+def room_rollup(floors: DataFrame) -> DataFrame:
     """Bedrooms and bathrooms per parcel.
 
     A floor's bathrooms are the sum of its 2-, 3-, 4- and 5-fixture counts; a
@@ -211,7 +219,7 @@ def room_rollup(dim_interiors: DataFrame) -> DataFrame:
         + F.col("fourFixtureBathroomCnt")
         + F.col("fiveFixtureBathroomCnt")
     )
-    return dim_interiors.groupBy(F.col("realEstatePropertyCode").alias("realestatepropertycode")).agg(
+    return floors.groupBy(F.col("realEstatePropertyCode").alias("realestatepropertycode")).agg(
         F.sum("bedroomCnt").cast("bigint").alias("bedroomcnt"),
         F.sum(baths).cast("bigint").alias("bathroomcnt"),
     )

@@ -24,6 +24,8 @@ INTERIORS = "dwelling_interiors"
 CLASSES = "property_classes"
 CALENDAR = "sale_calendar"
 LANDING_PAGES = "landing_pages"
+FEED_PAGES = "feed_pages"
+VERIFIED_SALES = "verified_sales"
 
 FEED_TABLES = (SALES, PROPERTIES, INTERIORS, CLASSES)
 SOURCE_TABLES = (SALES, PROPERTIES, INTERIORS, CLASSES, CALENDAR)

@@ -16,6 +16,8 @@ TABLES = (
     "property_classes",
     "sale_calendar",
     "landing_pages",
+    "feed_pages",
+    "verified_sales",
 )
 
 

@@ -33,14 +33,38 @@ def test_fact_is_stable_under_repartitioning_and_time_zone(spark, data_dir):
     assert keys == list(range(len(keys)))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_incremental_load_equals_full_rebuild(spark, data_dir, scale):
-    # The newest landing date added incrementally gives exactly the fact of a full rebuild.
-    folder = f"{data_dir}/{scale}"
-    inc = sorted(map(tuple, jobs.incremental_fact_load(spark, folder).collect()))
-    full = sorted(map(tuple, jobs.build_fact_sales(spark, folder).collect()))
-    assert inc == full
-    assert sorted(r[1] for r in inc) == list(range(len(inc)))
+def _first_dates(spark, folder, target):
+    """The tables of ``folder`` that a load reads, with the sales of the earlier landing dates only."""
+    sales = spark.read.parquet(f"{folder}/sales_history.parquet")
+    dates = [r[0] for r in sales.select("zone_date").distinct().orderBy("zone_date").collect()]
+    sales.where(F.col("zone_date") < F.lit(dates[len(dates) // 2])).write.parquet(f"{target}/sales_history.parquet")
+    spark.read.parquet(f"{folder}/sale_calendar.parquet").write.parquet(f"{target}/sale_calendar.parquet")
+    return target
+
+
+@pytest.mark.parametrize("job", [jobs.incremental_fact_load, jobs.upsert_current_sales, jobs.yearly_totals_by_warehouse_version])
+def test_loads_by_landing_date_continue_and_rerun(spark, data_dir, scratch, job):
+    folder, root = f"{data_dir}/sf0.001", f"{scratch}/tables"
+    job(spark, _first_dates(spark, folder, f"{scratch}/early"), root).collect()
+    once = sorted(map(str, job(spark, folder, root).collect()))
+    assert once == sorted(map(str, job(spark, folder, root).collect()))
+    assert once == sorted(map(str, job(spark, folder).collect()))
+
+
+def test_a_load_that_stopped_midway_is_not_read(spark, scratch):
+    from starhouse.sources.dated import DatedTables
+
+    tables = DatedTables(spark, scratch)
+    day = lambda n: dt.date(2024, 1, n)
+    rows = lambda *r: spark.createDataFrame(r, "x int, landed date")
+    tables.add(day(1), {"t": rows((1, day(1)))})
+    with pytest.raises(Exception):
+        tables.add(day(2), {"t": rows((2, day(2))), "u": rows((3, day(2))).select(F.raise_error("stop").alias("x"), "landed")})
+    schema = rows((1, day(1))).drop("landed").schema
+    assert [r.x for r in tables.read("t", schema).collect()] == [1]
+    tables.add(day(2), {"t": rows((4, day(2)))})
+    assert sorted(r.x for r in tables.read("t", schema).collect()) == [1, 4]
+    assert [r.x for r in tables.read("t", schema, day(1)).collect()] == [1]
 
 
 def test_full_reload_rerun_gives_same_tables(spark, data_dir):
@@ -155,20 +179,6 @@ def test_price_model_learns_a_real_signal(spark):
 
 
 
-def test_upsert_rerun_of_a_date_changes_nothing(spark, data_dir, scratch):
-    from starhouse.plans.incremental import upsert_by_landing_date
-    from starhouse.sources.catalog import Warehouse
-
-    sales = spark.read.parquet(f"{data_dir}/sf0.001/sales_history.parquet")
-    cols = ["salesHistoryKey", "saleAmt", "zone_date", "arrival_seq"]
-    dates = [r[0] for r in sales.select("zone_date").distinct().orderBy("zone_date").collect()]
-    wh = Warehouse(spark, f"{scratch}/wh", database="rerun_wh")
-    once = upsert_by_landing_date(wh, "cur", sales, "salesHistoryKey", cols, dates, count_versions=True).collect()
-    # Reapply the last two dates, as after a restart.
-    again = upsert_by_landing_date(wh, "cur", sales, "salesHistoryKey", cols, dates[-2:], count_versions=True).collect()
-    assert sorted(once) == sorted(again)
-
-
 def test_price_index_recovers_a_known_index(spark):
     import math
 
