@@ -159,3 +159,30 @@ def test_json_arrays_may_have_line_breaks_around_them(spark):
     bodies = [("\r\n [{}]\n",), ('\n[{"salesHistoryKey": 1}\n',), ("[]\n",), (None,)]
     rows = spark.createDataFrame(bodies, "body string")
     assert [r[0] for r in rows.select(is_json_array_text(rows.body)).collect()] == [True, False, True, False]
+
+
+def test_feed_restored_from_its_archived_pages(spark):
+    from pyspark.sql.types import LongType, StructType
+
+    from starhouse.sources.landing import lost_pages, restored_feed
+
+    at = lambda minute: dt.datetime(2024, 1, 8, 0, minute)
+    pages = spark.createDataFrame(
+        [("a", "f", RUN, 0, 200, at(1), '\n[{"k": 1}, {"k": 2}]\r\n'), ("a", "f", RUN, 0, 200, at(1), '\n[{"k": 1}, {"k": 2}]\r\n'),
+         ("b", "f", RUN, 2, 500, at(2), '{"error": "made up"}'), ("b-retry", "f", RUN, 2, 200, at(3), '[{"k": 3}, {}]'),
+         ("c", "f", RUN, 4, 200, at(4), '[{"k": 5'), ("d", "f", RUN, 6, 200, at(5), '[{"k": 7}]'), ("e", "f", RUN, 6, 200, at(6), '[{"k": 8}]')],
+        "object_key string, feed string, zone_date date, page_skip bigint, http_status int, fetched_at timestamp, body string")
+    schema = StructType().add("k", LongType())
+    assert [r.k for r in restored_feed(pages, schema).orderBy("arrival_seq").collect()] == [1, 2, 3, None, 8]
+    assert [tuple(r) for r in lost_pages(pages, schema).collect()] == [("f", 4)]
+
+
+def test_warehouse_restored_from_pages(spark, data_dir):
+    from starhouse.plans import jobs
+
+    folder = f"{data_dir}/sf0.001"
+    rows = jobs.restore_warehouse_from_pages(spark, folder).collect()
+    parsed = jobs.parse_landing_pages(spark, folder)
+    sales = S.sales_after(parsed).select("salesHistoryKey").distinct().count()
+    assert len({r.salesHistoryKey for r in rows}) == sales
+    assert any(r.bedroomcnt is not None for r in rows) and any(r.propertyCityName is not None for r in rows)
