@@ -5,7 +5,8 @@ shingles; lines that collide in a band are joined, and those whose exact Jaccard
 similarity is high enough are clustered by connected components.  Passages inside
 lines are cut where the text itself says so (the smallest word-pair hash of every
 window), so a passage copied into another line is cut at the same places.  Of
-each cluster the occurrence in the smallest document stays.
+each cluster the occurrence in the smallest document stays.  Neighbouring
+repeated lines form one run, and its length decides whether they go.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.components import connected_components
@@ -25,8 +26,10 @@ from starhouse.llm.staging import document_key, stage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Shorter lines, such as headings and licence notes, may repeat; inner passages are pieces of longer repeats.
-MIN_LINE_WORDS, MIN_WORDS = 30, 10
+#: Lines from so many words on are compared.
+MIN_LINE_WORDS = 10
+#: Shorter runs of repeated text, such as headings and licence notes, may stay unless they are the whole document.
+MIN_WORDS = 30
 #: With 8 bands of 3 rows, 99.7 % of pairs at similarity 0.8 meet in a band, and more above.
 BANDS, BAND_ROWS = 8, 3
 #: Every run of so many words has a cut; passages of over 50 words share a whole piece in 99 % of cases.
@@ -53,19 +56,28 @@ def _run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return _mix((sums[ends] - sums[starts]) * np.cumprod(np.full(len(words) + 1, INVERSE))[starts])
 
 
-def paragraphs(text: str) -> list[tuple[int, int, int, list[int] | None]]:
-    """(first word, words, content hash, band hashes) of the text's lines and inner passages; passages have no bands."""
-    lines = text.split("\n")
-    split = [line.encode("utf-8", "replace").lower().split() for line in lines]
+def _word_hashes(split: list[list[bytes]]) -> np.ndarray:
+    return _mix(np.fromiter((zlib.crc32(w) for line in split for w in line), np.uint64) + BASE)
+
+
+def _split(text: str) -> list[list[bytes]]:
+    """The words of each line, A-Z in lower case."""
+    return [line.encode("utf-8", "replace").lower().split() for line in text.split("\n")]
+
+
+def paragraphs(text: str) -> list[tuple[int, int, int, int, list[int] | None]]:
+    """(first word, words, words of the text, content hash, band hashes) of the text's lines and inner passages; passages have no bands."""
+    split = _split(text)
     sizes = np.array([len(x) for x in split])
-    words = np.fromiter((zlib.crc32(w) for line in split for w in line), np.uint64, sizes.sum())
-    if len(words) < MIN_WORDS:
+    total = int(sizes.sum())
+    if total < MIN_LINE_WORDS:
         return []
-    words = _mix(words + BASE)
+    words = _word_hashes(split)
     first = np.cumsum(sizes) - sizes
     long_lines = np.flatnonzero(sizes >= MIN_LINE_WORDS)
-    found: list[tuple[int, int, int, list[int] | None]] = []
+    found: list[tuple[int, int, int, int, list[int] | None]] = []
     if len(long_lines):
+        lines = text.split("\n")
         at = np.arange(len(words) - SHINGLE_WORDS + 1)
         shingles = np.append(_run_hashes(words, at, at + SHINGLE_WORDS), np.uint64(2**64 - 1))
         edges = np.stack([first[long_lines], (first + sizes)[long_lines] - SHINGLE_WORDS + 1], axis=1).ravel()
@@ -73,16 +85,16 @@ def paragraphs(text: str) -> list[tuple[int, int, int, list[int] | None]]:
         bands = _mix((lows.reshape(BANDS, BAND_ROWS, -1) * MULTIPLIERS[None, :BAND_ROWS, None]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None])
         for i, band in zip(long_lines.tolist(), bands.T.view(np.int64).tolist()):
             content = xxhash.xxh64_intdigest(lines[i].encode("utf-8", "replace"), 42)
-            found.append((int(first[i]), int(sizes[i]), content - (content >> 63 << 64), band))
+            found.append((int(first[i]), int(sizes[i]), total, content - (content >> 63 << 64), band))
     pairs = _mix(words[:-1] * BASE + words[1:])
     if len(pairs) >= CUT_WINDOW:
         windows = np.lib.stride_tricks.sliding_window_view(pairs, CUT_WINDOW)
         cuts = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
         starts, ends = cuts[:-1], cuts[1:]
-        wide = ends - starts >= MIN_WORDS
+        wide = ends - starts >= MIN_LINE_WORDS
         starts, ends = starts[wide], ends[wide]
         contents = _run_hashes(words, starts, ends).view(np.int64)
-        found += [(a, b - a, h, None) for a, b, h in zip(starts.tolist(), ends.tolist(), contents.tolist())]
+        found += [(a, b - a, total, h, None) for a, b, h in zip(starts.tolist(), ends.tolist(), contents.tolist())]
     return found
 
 
@@ -96,12 +108,43 @@ def _all_paragraphs(docs: DataFrame, id_column: str, text_column: str) -> DataFr
                 for doc_id, key, text in zip(frame["id"].astype(object), frame["document_key"], frame["text"])
                 for p in paragraphs(text)
             ]
-            out = pd.DataFrame(rows, columns=["id", "document_key", "start", "n_words", "content", "bands"])
+            out = pd.DataFrame(rows, columns=["id", "document_key", "start", "n_words", "total", "content", "bands"])
             yield out.assign(id=out["id"].astype(object).where(out["id"].notna(), None))
 
-    texts = docs.select(F.col(id_column).alias("id"), document_key(id_column, text_column).alias("document_key"), F.col(text_column).alias("text"))
-    return texts.where("text is not null").mapInPandas(
-        cut, f"id {kind}, document_key long, start int, n_words int, content long, bands array<long>"
+    return _texts(docs, id_column, text_column).mapInPandas(
+        cut, f"id {kind}, document_key long, start int, n_words int, total int, content long, bands array<long>"
+    )
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.where(F.col(text_column).isNotNull()).select(
+        F.col(id_column).alias("id"), document_key(id_column, text_column).alias("document_key"), F.col(text_column).alias("text")
+    )
+
+
+def _kept_elsewhere(places: DataFrame) -> DataFrame:
+    """The places whose cluster also occurs in a smaller document, with the occurrence ``kept``."""
+    keeps = places.groupBy("cluster").agg(
+        F.min(F.struct("id", "document_key", "start")).alias("kept"),
+        F.min("document_key").alias("low"),
+        F.max("document_key").alias("high"),
+    ).where("low <> high").select("cluster", "kept")
+    return places.join(keeps, "cluster").where("document_key <> kept.document_key")
+
+
+def _in_long_runs(matches: DataFrame) -> DataFrame:
+    """The matches that, joined with those they touch, have MIN_WORDS words or are their whole document."""
+    ordered = Window.partitionBy("document_key").orderBy("start", "n_words")
+    end = F.col("start") + F.col("n_words")
+    reached = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > F.col("reached"), F.lit(True)).cast("int")
+    numbered = matches.withColumn("reached", reached).withColumn(
+        "run", F.sum(begins).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    run = Window.partitionBy("document_key", "run")
+    size = F.max(end).over(run) - F.min("start").over(run)
+    return numbered.withColumn("size", size).withColumn("of", F.max("total").over(run)).where(
+        (F.col("size") >= MIN_WORDS) | (F.col("size") == F.col("of"))
     )
 
 
@@ -202,20 +245,19 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     ``start`` and ``n_words`` count white-space separated words of the whole text.
     Rows equal in id and text are one document, so they lose nothing to each
-    other; neither do repeats inside a document.  NULL and short texts have no
-    passages; NULL ids sort first.  Other columns are not read.
+    other; neither do repeats inside a document.  Passages may overlap.  NULL
+    texts and those under MIN_LINE_WORDS words have none; NULL ids sort first.
+    Other columns are not read.
     """
     found = stage(_all_paragraphs(docs, id_column, text_column), "paragraphs")
-    alike = similar_lines(docs, text_column, found)
-    places = found.drop("bands").join(alike, F.col("content") == F.col("node"), "left").select(
-        "id", "document_key", "start", "n_words", F.coalesce("component", "content").alias("cluster")
+    lines = found.where("bands is not null")
+    alike = similar_lines(docs, text_column, lines)
+    places = lines.drop("bands").join(alike, F.col("content") == F.col("node"), "left").select(
+        "id", "document_key", "start", "n_words", "total", F.coalesce("component", "content").alias("cluster")
     )
-    keeps = places.groupBy("cluster").agg(
-        F.min(F.struct("id", "document_key", "start")).alias("kept"),
-        F.min("document_key").alias("low"),
-        F.max("document_key").alias("high"),
-    ).where("low <> high").select("cluster", "kept")
-    return places.join(keeps, "cluster").where("document_key <> kept.document_key").select(
+    near = _in_long_runs(_kept_elsewhere(places)).drop("reached", "run", "size", "of")
+    inner = found.where("bands is null").drop("bands").withColumnRenamed("content", "cluster")
+    return near.unionByName(_kept_elsewhere(inner)).select(
         F.col("id").alias(id_column), "document_key", "start", "n_words",
         F.col("kept.id").alias("kept_" + id_column), F.col("kept.start").alias("kept_start"), "cluster",
     )
