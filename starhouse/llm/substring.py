@@ -2,11 +2,12 @@
 
 Two kinds of paragraph are compared.  Lines are banded by MinHash over five-word
 shingles; lines that collide in a band are joined, and those whose exact Jaccard
-similarity is high enough are clustered by connected components.  Passages inside
-lines are cut where the text itself says so (the smallest word-pair hash of every
-window), so a passage copied into another line is cut at the same places.  Of
-each cluster the occurrence in the smallest document stays.  Neighbouring
-repeated lines form one run, and its length decides whether they go.
+similarity is high enough are clustered by connected components.  Passages are
+also compared word by word, wherever lines begin: short anchors chosen by the text
+itself (the smallest hash of every window) show where documents may agree, and
+around the shared ones every run of MIN_WORDS words is looked up.  Of each cluster
+the occurrence in the smallest document stays.  Touching matches form one run, and
+only its length decides whether it is long enough to go.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ MIN_LINE_WORDS = 10
 MIN_WORDS = 30
 #: With 8 bands of 3 rows, 99.7 % of pairs at similarity 0.8 meet in a band, and more above.
 BANDS, BAND_ROWS = 8, 3
-#: Every run of so many words has a cut; passages of over 50 words share a whole piece in 99 % of cases.
-CUT_WINDOW = 20
+#: Of so many neighbouring anchors one is chosen, so every run of MIN_WORDS words holds a chosen one.
+ANCHOR_WORDS, ANCHOR_WINDOW = 10, 20
 #: Lines of small bands that are compared together, and lines of a large band in one block.
 TOGETHER, BLOCK = 250, 1000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -66,7 +67,7 @@ def _split(text: str) -> list[list[bytes]]:
 
 
 def paragraphs(text: str) -> list[tuple[int, int, int, int, list[int] | None]]:
-    """(first word, words, words of the text, content hash, band hashes) of the text's lines and inner passages; passages have no bands."""
+    """(first word, words, words of the text, content hash, band hashes) of the text's lines and anchors; anchors have no bands."""
     split = _split(text)
     sizes = np.array([len(x) for x in split])
     total = int(sizes.sum())
@@ -86,15 +87,12 @@ def paragraphs(text: str) -> list[tuple[int, int, int, int, list[int] | None]]:
         for i, band in zip(long_lines.tolist(), bands.T.view(np.int64).tolist()):
             content = xxhash.xxh64_intdigest(lines[i].encode("utf-8", "replace"), 42)
             found.append((int(first[i]), int(sizes[i]), total, content - (content >> 63 << 64), band))
-    pairs = _mix(words[:-1] * BASE + words[1:])
-    if len(pairs) >= CUT_WINDOW:
-        windows = np.lib.stride_tricks.sliding_window_view(pairs, CUT_WINDOW)
-        cuts = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-        starts, ends = cuts[:-1], cuts[1:]
-        wide = ends - starts >= MIN_LINE_WORDS
-        starts, ends = starts[wide], ends[wide]
-        contents = _run_hashes(words, starts, ends).view(np.int64)
-        found += [(a, b - a, total, h, None) for a, b, h in zip(starts.tolist(), ends.tolist(), contents.tolist())]
+    if total >= MIN_WORDS:
+        at = np.arange(total - ANCHOR_WORDS + 1)
+        anchors = _run_hashes(words, at, at + ANCHOR_WORDS)
+        windows = np.lib.stride_tricks.sliding_window_view(anchors, ANCHOR_WINDOW)
+        chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+        found += [(a, ANCHOR_WORDS, total, h, None) for a, h in zip(chosen.tolist(), anchors[chosen].view(np.int64).tolist())]
     return found
 
 
@@ -122,6 +120,46 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
+def runs_around(text: str, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of all runs of MIN_WORDS words that hold one of the anchors."""
+    words = _word_hashes(_split(text))
+    starts = np.unique(np.asarray(anchors)[:, None] - np.arange(MIN_WORDS - ANCHOR_WORDS + 1))
+    starts = starts[(starts >= 0) & (starts <= len(words) - MIN_WORDS)]
+    return starts, _run_hashes(words, starts, starts + MIN_WORDS).view(np.int64)
+
+
+def equal_runs(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Longest runs of words that a smaller document has too, with their place there.
+
+    Any run of MIN_WORDS words that two documents share holds an anchor that they
+    share, so looking up the runs around shared anchors misses none.
+    """
+
+    @F.pandas_udf("starts array<int>, contents array<long>")
+    def runs(texts: pd.Series, anchors: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([runs_around(t, a) for t, a in zip(texts, anchors)], columns=["starts", "contents"])
+
+    dealt = anchors.select("content", "document_key", "start").repartition("content")
+    shared = dealt.groupBy("content").agg(F.min("document_key").alias("low"), F.max("document_key").alias("high")).where("low <> high")
+    marked = dealt.join(shared.select("content"), "content").groupBy("document_key").agg(F.collect_set("start").alias("anchors"))
+    around = texts.join(marked, "document_key").select("id", "document_key", runs("text", "anchors").alias("runs"))
+    places = around.select("id", "document_key", F.explode(F.arrays_zip("runs.starts", "runs.contents")).alias("run")).select(
+        "id", "document_key", F.col("run.starts").alias("start"), F.col("run.contents").alias("cluster")
+    )
+    found = _kept_elsewhere(places.repartition("cluster")).repartition("document_key")
+    side_by_side = ["document_key", "kept_key", "shift"]
+    found = found.withColumns({"kept_key": F.col("kept.document_key"), "shift": F.col("kept.start") - F.col("start")})
+    step = F.col("start") - F.dense_rank().over(Window.partitionBy(*side_by_side).orderBy("start"))
+    return found.withColumn("step", step).groupBy(*side_by_side, "step").agg(
+        F.first("id").alias("id"),
+        F.min("start").alias("start"),
+        (F.max("start") - F.min("start") + MIN_WORDS).alias("n_words"),
+        F.lit(None).cast("int").alias("total"),
+        F.min("kept").alias("kept"),
+        F.min_by("cluster", "start").alias("cluster"),
+    ).drop(*side_by_side[1:], "step")
+
+
 def _kept_elsewhere(places: DataFrame) -> DataFrame:
     """The places whose cluster also occurs in a smaller document, with the occurrence ``kept``."""
     keeps = places.groupBy("cluster").agg(
@@ -255,9 +293,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     places = lines.drop("bands").join(alike, F.col("content") == F.col("node"), "left").select(
         "id", "document_key", "start", "n_words", "total", F.coalesce("component", "content").alias("cluster")
     )
-    near = _in_long_runs(_kept_elsewhere(places)).drop("reached", "run", "size", "of")
-    inner = found.where("bands is null").drop("bands").withColumnRenamed("content", "cluster")
-    return near.unionByName(_kept_elsewhere(inner)).select(
+    near = _kept_elsewhere(places)
+    equal = equal_runs(_texts(docs, id_column, text_column), found.where("bands is null"))
+    return _in_long_runs(near.unionByName(equal)).select(
         F.col("id").alias(id_column), "document_key", "start", "n_words",
         F.col("kept.id").alias("kept_" + id_column), F.col("kept.start").alias("kept_start"), "cluster",
     )
