@@ -2,7 +2,7 @@
 
 Patterns find every string that might be a key, password or token.  The forest
 looks at its length, how its characters follow one another, how much of it the
-document uses as words, path-like surroundings and the words beside it.  It is
+corpus uses as words, path-like surroundings and the words beside it.  It is
 trained on labelled findings.
 """
 
@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.letters import codes, trigram_model
+from starhouse.llm.letters import codes, plain_vocabulary, trigram_model
 from starhouse.llm.staging import document_key, stage
 
 #: Runs of key characters with a digit, or values assigned to a name.
@@ -33,6 +33,8 @@ FEATURES = [
 ]
 #: At most so many labelled findings of either class train the forest.
 MAX_LABELLED = 20_000
+#: Features that tell of a name before the value.
+NAMING = ["assigned", "quoted", "before_names_secret"]
 REPLACEMENT = "<secret>"
 
 
@@ -68,13 +70,14 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     """Every possible secret: id, document_key, start, length, its features, and ``certain``.
 
     ``certain`` is 1 for formats that only issued keys and named assignments
-    have, 0 for plain numbers and for values made of the document's own words, and
+    have, 0 for plain numbers and for values made of words of the corpus, and
     NULL where a format says nothing.
     """
     texts = docs.where(F.col(text_column).isNotNull()).select(
         F.col(id_column).alias("id"), document_key(id_column, text_column).alias("document_key"), F.col(text_column).alias("text")
     )
     model = trigram_model(texts.select("text"))
+    words = plain_vocabulary(texts.select("text"))
     kind = docs.schema[id_column].dataType.simpleString()
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,7 +85,6 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
             rows = []
             for doc_id, key, text in zip(frame["id"].astype(object), frame["document_key"], frame["text"]):
                 found = [m.span() for m in CANDIDATE.finditer(text)]
-                words = set(re.findall(r"[a-z]{3,}", text.lower())) if found else set()
                 for start, end in found:
                     features = describe(text, start, end, words, model)
                     value = text[start:end]
@@ -98,6 +100,18 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     ).withColumnRenamed("id", id_column)
 
 
+def _without_names(known: DataFrame) -> DataFrame:
+    """Labelled findings as they would look with no name before them.
+
+    Most certain secrets are certain by their name; these copies teach the forest
+    to know keys by their characters too.  Short or word-like passwords are left out,
+    since only their name gives them away.
+    """
+    at = lambda name: F.col("features")[FEATURES.index(name)]
+    hidden = F.array(*(F.lit(0.0) if name in NAMING else at(name) for name in FEATURES))
+    return known.where((F.col("label") == 0) | ((at("length") >= 16) & (at("covered") < 0.3))).select(hidden.alias("features"), "label")
+
+
 def find_secrets(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", labelled: DataFrame | None = None
 ) -> DataFrame:
@@ -110,6 +124,8 @@ def find_secrets(
     """
     found = stage(candidates(docs, id_column, text_column), "candidates")
     known = found.select("features", F.col("certain").alias("label")) if labelled is None else labelled.select("features", "label")
+    if labelled is None:
+        known = known.unionByName(_without_names(known))
     sample = None
     for label in (0, 1):
         part = known.where(F.col("label") == label).orderBy(F.xxhash64("features")).limit(MAX_LABELLED)
