@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,8 +26,13 @@ from starhouse.llm.staging import document_key, stage
 #: Runs of key characters with a digit, or values assigned to a name.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}|(?<=[=:]\s\")[^\s\"]{8,}|(?<=[=:])[^\s\"=:/]{8,}")
 #: Names that a secret is assigned to, and key formats of well-known services.
-NAMED = re.compile(r"(?i)(?:passw(?:or)?d|secret|token|api[_-]?key|access[_-]?key|credential)s?\"?\s*[=:]\s*[\"']?$")
+NAME = r"(?i:passw(?:or)?d|secret|token|api[_-]?key|access[_-]?key|credential)s?[\"']?\s*[=:]\s*"
+NAMED = re.compile(NAME + r"[\"']?$")
 ISSUED = re.compile(r"AKIA[0-9A-Z]{16}|ghp_[0-9A-Za-z]{36}|xox[abp]-[0-9A-Za-z\-]{10,}|sk_live_[0-9A-Za-z]{16,}")
+#: Any value after such a name: in either quote, or up to the next space without the sentence's punctuation.
+ASSIGNED = re.compile(NAME + r"(?:\"((?:\\.|[^\"\\\n])+)\"|'((?:\\.|[^'\\\n])+)'|[\"']?([^\s\"']\S*?)(?=[\"'.,;)}\]]*(?:\s|$)))")
+#: A value after a name is certain to be a secret from this length on; the forest judges shorter ones.
+CERTAIN_LENGTH = 8
 FEATURES = [
     "length", "digits", "upper", "changes", "entropy", "letter_odds", "covered",
     "path", "assigned", "quoted", "before_length", "before_names_secret", "after_is_word",
@@ -42,6 +48,18 @@ def _kind(char: str) -> int:
     return 0 if char.isdigit() else 1 if char.islower() else 2 if char.isupper() else 3
 
 
+def possible(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate; a value after a secret's name is one candidate as a whole."""
+    named = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)]
+    spans = sorted(named)
+    starts = [start for start, _ in spans]
+    for m in CANDIDATE.finditer(text):
+        before = bisect_left(starts, m.end()) - 1
+        if before < 0 or spans[before][1] <= m.start():
+            named.append(m.span())
+    return sorted(named)
+
+
 def describe(text: str, start: int, end: int, words: set[str], model) -> list[float]:
     """Values of FEATURES for the candidate text[start:end]."""
     value, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 20]
@@ -70,7 +88,7 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     """Every possible secret: id, document_key, start, length, its features, and ``certain``.
 
     ``certain`` is 1 for formats that only issued keys and named assignments
-    have, 0 for plain numbers and for values made of words of the corpus, and
+    of no plain word have, 0 for plain numbers and for values made of words of the corpus, and
     NULL where a format says nothing.
     """
     texts = docs.where(F.col(text_column).isNotNull()).select(
@@ -84,13 +102,15 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         for frame in frames:
             rows = []
             for doc_id, key, text in zip(frame["id"].astype(object), frame["document_key"], frame["text"]):
-                found = [m.span() for m in CANDIDATE.finditer(text)]
-                for start, end in found:
+                for start, end in possible(text):
                     features = describe(text, start, end, words, model)
                     value = text[start:end]
-                    known = 1 if ISSUED.fullmatch(value) or NAMED.search(text[max(0, start - 40) : start]) else None
-                    if known is None and (value.isdigit() or features[FEATURES.index("covered")] > 0.6):
-                        known = 0
+                    named = NAMED.search(text[max(0, start - 40) : start])
+                    wordlike = features[FEATURES.index("covered")] > 0.6
+                    if ISSUED.fullmatch(value) or (named and len(value) >= CERTAIN_LENGTH and not (wordlike and value.isalpha())):
+                        known = 1
+                    else:
+                        known = 0 if not named and (value.isdigit() or wordlike) else None
                     rows.append((doc_id, key, start, end - start, features, known))
             out = pd.DataFrame(rows, columns=["id", "document_key", "start", "length", "features", "certain"])
             yield out.astype({"id": object, "certain": object}).where(out.notna(), None)
