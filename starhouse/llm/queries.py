@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import bpe, neighbours, packing, pages, quality, secrets, simhash, substring, toxicity, warc
+from starhouse.llm import (
+    addresses,
+    bpe,
+    neighbours,
+    packing,
+    pages,
+    quality,
+    secrets,
+    simhash,
+    substring,
+    token_links,
+    toxicity,
+    warc,
+)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,5 +84,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.archive_pages(spark.read.parquet(f"{folder}/pages.parquet"))
 
 
+def judged_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's address."""
+    return addresses.judge_addresses(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, with a digest of their groups."""
+    found = token_links.align_tokenizers(_documents(spark, folder), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

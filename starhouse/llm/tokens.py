@@ -1,4 +1,4 @@
-"""Byte-level BPE ids of texts from a tokenizer file, inside Spark tasks."""
+"""Token ids of texts from tokenizer files, inside Spark tasks."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ import json
 import os
 
 import numpy as np
+import sentencepiece
 import tiktoken
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -48,6 +50,37 @@ class ByteBpe:
         return self.decode_bytes(ids).decode("utf-8", "replace")
 
 
+class OrdinaryBpe(ByteBpe):
+    """The same vocabulary, reading special tokens' strings as ordinary text."""
+
+    def encode(self, text: str) -> np.ndarray:
+        return self._bpe.encode_to_numpy(text, disallowed_special=())
+
+
+class Pieces:
+    """A sentencepiece vocabulary with the bytes that each of its pieces stands for."""
+
+    def __init__(self, path: str):
+        self._pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+        names = [self._pieces.id_to_piece(i) for i in range(self._pieces.vocab_size())]
+        self.bytes_of = [
+            bytes([int(name[3:-1], 16)]) if self._pieces.is_byte(i) else name.replace("\u2581", " ").encode() for i, name in enumerate(names)
+        ]
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self._pieces.encode(text), np.uint32)
+
+
+@functools.lru_cache(maxsize=2)
+def load_ordinary(folder: str | None = None) -> OrdinaryBpe:
+    return OrdinaryBpe(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+@functools.lru_cache(maxsize=2)
+def load_pieces(folder: str | None = None) -> Pieces:
+    return Pieces(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_FILE))
+
+
 @functools.lru_cache(maxsize=2)
 def load(folder: str | None = None) -> ByteBpe:
     """The encoder of a tokenizer folder (default: TOKENIZER_DIR of this process), once per process."""
