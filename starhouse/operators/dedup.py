@@ -38,6 +38,11 @@ def last_per_key(
     return first_per_key(df, keys, [F.col(c).desc() for c in order_by])
 
 
+def latest_per_key(df: DataFrame, key: str, order_by: str = "arrival_seq") -> DataFrame:
+    """The row of each key with the largest ``order_by``, found by an aggregate that starts before the shuffle."""
+    return df.groupBy(F.col(key).alias("__key")).agg(F.max_by(F.struct("*"), order_by).alias("__row")).select("__row.*")
+
+
 def distinct_by(df: DataFrame, row_id: str = "arrival_seq") -> DataFrame:
     """Drop exact copies, which share a row id (feeds stamp copies with one id)."""
     return first_per_key(df, [row_id], [row_id])

@@ -1,13 +1,10 @@
 """Gapless surrogate keys, computed in parallel.
 
 ``monotonically_increasing_id`` leaves gaps and a global ``row_number`` window
-sends every row to one task.  Instead the rows are cut into buckets by a
-monotone function of the leading order column: each bucket is counted, the
-small table of bucket counts gets a running sum (one row per bucket, a bounded
-size), that table is broadcast back, and a ``row_number`` inside each bucket
-finishes the key.  The number of buckets is capped, so the broadcast side has a
-proven bound; each bucket holds about ``rows_per_bucket`` rows and is sorted by
-one task with spill.
+sends every row to one task.  Instead the rows are dealt to sorted ranges, whose
+edges Spark takes from a sample of the rows, so a far-off value does not unbalance
+them.  They are stored once with their task and place in it; a key is the number of
+rows in earlier ranges plus the place.
 """
 
 from __future__ import annotations
@@ -19,8 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from starhouse.session import new_run_path
+
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 18
+#: monotonically_increasing_id holds a row's place in its task in so many bits, and the task above them.
+TASK_BITS = 33
 
 
 def _as_number(df: DataFrame, name: str) -> Column:
@@ -54,58 +55,21 @@ def bucket_width(
     return max(1, math.ceil((float(hi) - float(lo) + 1) / buckets))
 
 
-def bucket_offsets(
-    df: DataFrame, lead: str, width: int, first_by: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Rows tagged with their bucket ``__b``, and per bucket its row count and offset.
-
-    The offsets table has one row per bucket (``__b``, ``__n``, ``__off``), a
-    bounded size since the bucket count is capped.
-    """
-    bucket = F.floor(_as_number(df, lead) / F.lit(width))
-    with_b = df.withColumn("__b", F.struct(first_by, bucket.alias("b")) if first_by else bucket)
-    counts = with_b.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(F.col("__b").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        "__b", "__n", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off")
-    )
-    return with_b, offsets
-
-
-def number_rows(
-    with_b: DataFrame, offsets: DataFrame, columns: Sequence[str], order_by: Sequence[str], name: str, start: int
-) -> DataFrame:
-    """Finish the numbering: offset of the row's bucket plus its rank inside the bucket."""
-    inside = Window.partitionBy("__b").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    numbered = with_b.withColumn("__rn", F.row_number().over(inside))
-    offs = offsets.select(F.col("__b").alias("__ob"), F.col("__off").alias("__o"))
-    # offsets has one row per bucket and the bucket count is capped: safe to broadcast.
-    joined = numbered.join(F.broadcast(offs), F.col("__b").eqNullSafe(F.col("__ob")))
-    return joined.select(
-        *[F.col(f"`{c}`") for c in columns],
-        (F.col("__o") + F.col("__rn") - 1 + F.lit(start)).cast("bigint").alias(name),
-    )
-
-
-def gapless_index(
-    df: DataFrame,
-    order_by: Sequence[str],
-    name: str,
-    start: int = 0,
-    width: int | None = None,
-    first_by: str | None = None,
-) -> DataFrame:
+def gapless_index(df: DataFrame, order_by: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Add ``name``: start, start+1, ... without gaps in ``order_by`` order.
 
     ``order_by`` is ascending with NULLs first and must be total (rows that tie
-    on it must be identical).  The leading column is numeric or a date.
-    ``first_by`` names a column of few values, such as a landing date, that comes
-    before ``order_by``; each of its values has buckets of its own.
+    on it must be identical).
     """
-    lead = order_by[0]
-    if width is None:
-        width = bucket_width(df, lead)
-    with_b, offsets = bucket_offsets(df, lead, width, first_by)
-    return number_rows(with_b, offsets, df.columns, order_by, name, start)
+    order = [F.col(f"`{c}`").asc_nulls_first() for c in order_by]
+    path = new_run_path(df.sparkSession, "numbered")
+    df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__at", F.monotonically_increasing_id()).write.parquet(path)
+    placed = df.sparkSession.read.parquet(path)
+    # One row per task that wrote the rows, so the running sum and the broadcast stay small.
+    tasks = placed.groupBy(F.shiftright("__at", TASK_BITS).alias("__task")).agg(F.count("*").alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1))
+    first = tasks.select("__task", F.coalesce(before, F.lit(0)).alias("__first"))
+    inside = F.col("__at").bitwiseAND((1 << TASK_BITS) - 1)
+    return placed.join(F.broadcast(first), F.shiftright("__at", TASK_BITS) == F.col("__task")).select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.col("__first") + inside + F.lit(start)).cast("bigint").alias(name)
+    )

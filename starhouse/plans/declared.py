@@ -87,18 +87,14 @@ DECLARED = {
 }
 
 
-def create_declared_tables(spark: SparkSession, database: str, root: str) -> list[str]:
-    """Create the six tables as empty Parquet tables under ``root`` unless they exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root.rstrip('/')}/_db'")
-    made = []
-    for name, (schema, _key) in DECLARED.items():
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING parquet "
-            f"LOCATION '{root.rstrip('/')}/{name}/declared'"
-        )
-        made.append(name)
-    return made
+def create_declared_tables(warehouse: Warehouse) -> list[str]:
+    """Create those of the six tables that are missing, empty and with their declared columns; returns their names."""
+    missing = [name for name in DECLARED if name not in warehouse.tables()]
+    if missing:
+        with warehouse.change() as new:
+            for name in missing:
+                new.define(name, DECLARED[name][0])
+    return missing
 
 
 def load_declared(warehouse: Warehouse, star: Mapping[str, DataFrame], staging: str) -> DataFrame:
@@ -108,27 +104,28 @@ def load_declared(warehouse: Warehouse, star: Mapping[str, DataFrame], staging:
     key a single one is loaded.  Refused rows are kept in ``<table>_refused`` with
     their ``reason``.  Returns offered, loaded and refused rows per table.
     """
-    create_declared_tables(warehouse.spark, warehouse.database, warehouse.root)
+    create_declared_tables(warehouse)
     out = None
-    for name, rows in star.items():
-        schema, key = DECLARED[name]
-        too_long = F.lit(False)
-        for f in schema.fields:
-            if f.dataType == T:
-                too_long = too_long | F.coalesce(F.length(f.name) > TEXT_LIMIT, F.lit(False))
-        reason = F.when(F.col(key).isNull(), "null_key").when(too_long, "too_long")
-        # Written first, so that row ids stay the same.
-        conform(rows, schema).withColumns({"reason": reason, "row_id": F.monotonically_increasing_id()}).write.parquet(f"{staging}/{name}")
-        checked = warehouse.spark.read.parquet(f"{staging}/{name}")
-        chosen = checked.where("reason is null").groupBy(key).agg(F.min("row_id").alias("row_id"))
-        checked = checked.join(chosen.select("row_id", F.lit(True).alias("chosen")), "row_id", "left")
-        loaded = warehouse.replace(name, checked.where("chosen").select(*schema.names))
-        refused = checked.where("chosen is null").select(*schema.names, F.coalesce("reason", F.lit("repeated_key")).alias("reason"))
-        refused = warehouse.replace(f"{name}_refused", refused)
-        reasons = loaded.select(F.lit("loaded").alias("reason")).unionByName(refused.select("reason"))
-        part = reasons.agg(
-            F.count(F.lit(1)).alias("offered"),
-            *(F.count_if(F.col("reason") == r).alias(r) for r in ("loaded", "null_key", "too_long", "repeated_key")),
-        ).select(F.lit(name).alias("table_name"), "*")
-        out = part if out is None else out.unionByName(part)
+    with warehouse.change() as new:
+        for name, rows in star.items():
+            schema, key = DECLARED[name]
+            too_long = F.lit(False)
+            for f in schema.fields:
+                if f.dataType == T:
+                    too_long = too_long | F.coalesce(F.length(f.name) > TEXT_LIMIT, F.lit(False))
+            reason = F.when(F.col(key).isNull(), "null_key").when(too_long, "too_long")
+            # Written first, so that row ids stay the same.
+            conform(rows, schema).withColumns({"reason": reason, "row_id": F.monotonically_increasing_id()}).write.parquet(f"{staging}/{name}")
+            checked = warehouse.spark.read.parquet(f"{staging}/{name}")
+            chosen = checked.where("reason is null").groupBy(key).agg(F.min("row_id").alias("row_id"))
+            checked = checked.join(chosen.select("row_id", F.lit(True).alias("chosen")), "row_id", "left")
+            loaded = new.put(name, checked.where("chosen").select(*schema.names))
+            refused = checked.where("chosen is null").select(*schema.names, F.coalesce("reason", F.lit("repeated_key")).alias("reason"))
+            refused = new.put(f"{name}_refused", refused)
+            reasons = loaded.select(F.lit("loaded").alias("reason")).unionByName(refused.select("reason"))
+            part = reasons.agg(
+                F.count(F.lit(1)).alias("offered"),
+                *(F.count_if(F.col("reason") == r).alias(r) for r in ("loaded", "null_key", "too_long", "repeated_key")),
+            ).select(F.lit(name).alias("table_name"), "*")
+            out = part if out is None else out.unionByName(part)
     return out

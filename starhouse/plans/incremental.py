@@ -126,10 +126,9 @@ def add_to_fact(tables: DatedTables, sales: DataFrame, dim_sale_date: DataFrame)
         last_key = fact.agg(F.max("salesHistorySurKey")).first()[0]
         rows = gapless_index(
             S.fact_rows(typed, dim_sale_date, F.col("zone_date")),
-            ["arrival_seq", "salesTypeKey", "saleDateKey"],
+            ["etlDate", "arrival_seq", "salesTypeKey", "saleDateKey"],
             "salesHistorySurKey",
             0 if last_key is None else last_key + 1,
-            first_by="etlDate",
         ).select(*FACT_SALES_DECLARED.names, F.col("etlDate").alias("landed"))
         tables.add(until, {"dim_sales_type": new_types, "fact_sales": rows})
     return tables.read("fact_sales", FACT_SALES_DECLARED).drop("landed")

@@ -21,7 +21,7 @@ from starhouse.operators import profile as P
 from starhouse.operators import quality as Q
 from starhouse.operators.dedup import first_per_key
 from starhouse.operators.history import OPEN_END, validity_intervals
-from starhouse.operators.keys import bucket_width, gapless_index
+from starhouse.operators.keys import gapless_index
 from starhouse.operators.paging import page
 from starhouse.operators.quantiles import approx_quantiles
 from starhouse.plans import reports as R
@@ -72,10 +72,6 @@ class Inputs:
     def sales(self) -> DataFrame:
         return self.table(SALES)
 
-    @cached_property
-    def sales_width(self) -> int:
-        return bucket_width(self.clean, "arrival_seq")
-
     @cached_property
     def clean(self) -> DataFrame:
         """Cleaned sales, written once to a staging table in the shared folder.
@@ -93,11 +89,11 @@ class Inputs:
 
     @cached_property
     def dim_sales_type(self) -> DataFrame:
-        return S.build_dim_sales_type(self.clean, self.sales_width)
+        return S.build_dim_sales_type(self.clean)
 
     def fact(self, extra: tuple[str, ...] = ()) -> DataFrame:
         return S.build_fact_sales(
-            self.clean, self.dim_sales_type, self.dim_sale_date, self.run_date, self.sales_width, extra
+            self.clean, self.dim_sales_type, self.dim_sale_date, self.run_date, extra
         )
 
     @cached_property
@@ -111,7 +107,7 @@ class Inputs:
     @cached_property
     def dim_dwellings_interior(self) -> DataFrame:
         interiors = self.table(INTERIORS)
-        return S.build_dim_dwellings_interior(interiors, self.run_date, bucket_width(interiors, "arrival_seq"))
+        return S.build_dim_dwellings_interior(interiors, self.run_date)
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -119,7 +115,7 @@ class Inputs:
 
 
 def _warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
-    return Warehouse(spark, shared_path(spark, "starhouse", name), database=f"starhouse_{name}")
+    return Warehouse(spark, shared_path(spark, "starhouse", name))
 
 
 # ---- star builders -------------------------------------------------------
@@ -296,7 +292,7 @@ def property_validity_and_surrogate(spark: SparkSession, folder: str, run_date:
         "arrival_seq",
     )
     keyed = gapless_index(
-        stamped, ["arrival_seq", "propertyClassTypeKey"], "propertySurKey", 0, bucket_width(props, "arrival_seq")
+        stamped, ["arrival_seq", "propertyClassTypeKey"], "propertySurKey"
     )
     return keyed.drop("arrival_seq")
 
@@ -577,6 +573,17 @@ def full_warehouse_reload(spark: SparkSession, folder: str, run_date: dt.date =
     return counts
 
 
+def compare_warehouse_reloads(
+    spark: SparkSession, folder: str, earlier: dt.date = dt.date(2024, 3, 25), later: dt.date = RUN_DATE
+) -> DataFrame:
+    """Reload the star as it stood after two landing dates, keep both versions, and count what changed per table."""
+    feeds = read_tables(spark, folder, SOURCE_TABLES)
+    wh = _warehouse(spark, "versions")
+    for day in (earlier, later):
+        W.build_and_load(spark, W.feeds_as_of(feeds, day), wh, day, new_run_path(spark, "reload"), label=day.isoformat())
+    return W.compare_versions(wh, earlier.isoformat(), later.isoformat())
+
+
 def publish_warehouse_if_checks_pass(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Build the six star tables and replace them in ``warehouse``; returns the stored tables."""
     feeds = read_tables(spark, folder, SOURCE_TABLES)
@@ -590,7 +597,9 @@ def export_warehouse_to_columnar(spark: SparkSession, folder: str, run_date: dt.
     feeds = read_tables(spark, folder, SOURCE_TABLES)
     wh = _warehouse(spark, "star")
     W.build_and_load(spark, feeds, wh, run_date, new_run_path(spark, "reload"))
-    return wh.export_columnar(shared_path(spark, "starhouse", "columnar"))
+    copies = _warehouse(spark, "columnar")
+    copies.copy_from(wh)
+    return copies.row_counts()
 
 
 def export_table_to_csv(spark: SparkSession, folder: str) -> DataFrame:

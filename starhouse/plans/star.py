@@ -32,7 +32,7 @@ from starhouse.functions import (
     text_or_not_applicable,
 )
 from starhouse.operators.dedup import first_per_key
-from starhouse.operators.keys import bucket_width, gapless_index
+from starhouse.operators.keys import gapless_index
 from starhouse.operators.lookup import lookup
 
 # Sales on or before this day are not requested from the sales feed.
@@ -79,10 +79,10 @@ def build_dim_sale_date(calendar: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_sales_type(clean: DataFrame, width: int | None = None) -> DataFrame:
+def build_dim_sales_type(clean: DataFrame) -> DataFrame:
     """Distinct (code, description) pairs keyed 1, 2, ... by first arrival."""
     pairs = clean.groupBy("salesTypeCode", "salesTypeDsc").agg(F.min("arrival_seq").alias("first_seq"))
-    keyed = gapless_index(pairs, ["first_seq", "salesTypeCode", "salesTypeDsc"], "salesTypeKey", 1, width)
+    keyed = gapless_index(pairs, ["first_seq", "salesTypeCode", "salesTypeDsc"], "salesTypeKey", 1)
     return keyed.select("salesTypeCode", "salesTypeDsc", "salesTypeKey")
 
 
@@ -91,7 +91,6 @@ def build_fact_sales(
     sales_types: DataFrame,
     dim_sale_date: DataFrame,
     run_date: dt.date | str | None = None,
-    width: int | None = None,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per kept sale and sale type of its code, keyed 0, 1, ... gaplessly.
@@ -101,9 +100,7 @@ def build_fact_sales(
     """
     typed = lookup(clean, sales_types.select("salesTypeCode", "salesTypeKey"), "salesTypeCode")
     fact = fact_rows(typed, dim_sale_date, run_date_lit(run_date))
-    keyed = gapless_index(
-        fact, ["arrival_seq", "salesTypeKey", "saleDateKey"], "salesHistorySurKey", 0, width
-    )
+    keyed = gapless_index(fact, ["arrival_seq", "salesTypeKey", "saleDateKey"], "salesHistorySurKey")
     return keyed.select(
         "etlDate",
         "salesHistorySurKey",
@@ -202,7 +199,7 @@ def build_dim_dwellings_interior(
     stamped = fill_missing_text(floor_records(interiors).drop("zone_date")).withColumns(
         {"expirationDate": F.lit(OPEN_END), "effectiveDate": run_date_lit(run_date)}
     )
-    keyed = gapless_index(stamped, ["arrival_seq"], "dwellingsInteriorSurKey", 0, width)
+    keyed = gapless_index(stamped, ["arrival_seq"], "dwellingsInteriorSurKey")
     return keyed.select(*INTERIOR_COLUMNS, "expirationDate", "effectiveDate", "dwellingsInteriorSurKey")
 
 

@@ -1,6 +1,7 @@
 """Hand-written edge cases of the operators, on small frames built here."""
 
 import datetime as dt
+import os
 import decimal
 
 import pytest
@@ -180,11 +181,29 @@ def test_exact_quantiles_hot_group_and_ties(spark):
 
 def test_gapless_index_matches_global_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"), F.col("id").alias("payload"))
-    out = gapless_index(df.repartition(5), ["k"], "key", 1, width=100).collect()
+    out = gapless_index(df.repartition(5), ["k"], "key", 1).collect()
     assert sorted(r.key for r in out) == list(range(1, 5001))
     assert all(a.k < b.k for a, b in zip(sorted(out, key=lambda r: r.key), sorted(out, key=lambda r: r.key)[1:]))
 
 
+def test_one_far_off_value_does_not_unbalance_the_numbering(spark):
+    from starhouse.session import checkpoint_root
+
+    values = [*range(100_000), 10**15]
+    df = spark.createDataFrame([(v,) for v in values], "k long").repartition(6)
+    before = set(os.listdir(checkpoint_root(spark)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        keys = gapless_index(df, ["k"], "key").orderBy("key").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r.key for r in keys] == list(range(len(values))) and [r.k for r in keys] == values
+    (made,) = (name for name in set(os.listdir(checkpoint_root(spark))) - before if name.startswith("numbered"))
+    stored = spark.read.parquet(f"{checkpoint_root(spark)}/{made}")
+    sizes = [r["count"] for r in stored.groupBy(F.shiftright("__at", 33)).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+
+
 def test_previous_in_group_matches_brute_force_with_a_hot_group(spark):
     import random
 
@@ -233,12 +252,13 @@ def test_generated_calendar_matches_the_calendar_file(spark, data_dir):
 
 def test_declared_tables_are_created_once(spark, scratch):
     from starhouse.plans.declared import DECLARED, create_declared_tables
+    from starhouse.sources.catalog import Warehouse
 
-    made = create_declared_tables(spark, "declared_wh", scratch)
-    create_declared_tables(spark, "declared_wh", scratch)
-    assert sorted(made) == sorted(DECLARED)
+    warehouse = Warehouse(spark, scratch)
+    assert sorted(create_declared_tables(warehouse)) == sorted(DECLARED)
+    assert create_declared_tables(warehouse) == []
     for name, (schema, _key) in DECLARED.items():
-        t = spark.table(f"declared_wh.{name}")
+        t = warehouse.read(name)
         assert t.count() == 0 and [f.name for f in t.schema] == schema.fieldNames()
 
 

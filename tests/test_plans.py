@@ -20,9 +20,8 @@ def test_fact_plan_shape(spark, data_dir):
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
-            # Only the small tables of per-bucket counts or distinct sale types meet in one partition.
-            below = "\n".join(lines[i: i + 4])
-            assert "__b" in below or "first_seq" in below, below
+            # Only the row counts of the tasks that numbered the rows meet in one partition.
+            assert "__task" in "\n".join(lines[i: i + 4])
 
 
 def test_reports_have_no_python_udfs(spark, data_dir):

@@ -57,7 +57,7 @@ def test_calendar_csv(spark, data_dir, scratch):
 
 
 def test_warehouse_replace_truncate_export(spark, scratch):
-    wh = Warehouse(spark, f"{scratch}/wh", database="t_wh")
+    wh = Warehouse(spark, f"{scratch}/wh")
     wh.replace("t", spark.createDataFrame([(1, "a")], "k bigint, v string"))
     wh.replace("t", spark.createDataFrame([(2,), (3,)], "x int"))
     assert wh.read("t").columns == ["x"] and wh.read("t").count() == 2
@@ -67,15 +67,55 @@ def test_warehouse_replace_truncate_export(spark, scratch):
     wh.truncate(["t"])
     assert wh.read("t").count() == 0 and wh.read("t").columns == ["x"]
     wh.replace("u", spark.range(4))
-    for _ in range(2):
-        man = {r.table_name: r.rows for r in wh.export_columnar(f"{scratch}/copy").collect()}
-        assert man == {"t": 0, "u": 4}
+    assert Warehouse(spark.newSession(), f"{scratch}/wh").tables() == ["t", "u"]
+    wh.register_views("wh_")
+    assert spark.sql("SELECT sum(id) FROM wh_u").first()[0] == 6
+
+
+def test_tables_change_together_or_not_at_all(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    with wh.change("monday") as new:
+        new.put("a", spark.range(1))
+        new.put("b", spark.range(2))
+    with pytest.raises(RuntimeError):
+        with wh.change("tuesday") as new:
+            new.put("a", spark.range(10))
+            raise RuntimeError("stopped between two tables")
+    assert {r.table_name: r.rows for r in wh.row_counts().collect()} == {"a": 1, "b": 2} and wh.labels() == ["monday"]
+    with wh.change("tuesday", empty_others=True) as new:
+        new.put("a", spark.range(10))
+        assert wh.read("a").count() == 1
+    later = Warehouse(spark.newSession(), f"{scratch}/wh")
+    assert {r.table_name: r.rows for r in later.row_counts().collect()} == {"a": 10, "b": 0}
+    assert later.read("a", "monday").count() == 1 and later.read("b", "monday").count() == 2
+    with pytest.raises(LookupError):
+        later.read("c")
+
+
+def test_copies_are_written_only_where_rows_differ(spark, scratch):
+    import pathlib
+
+    wh, copies = Warehouse(spark, f"{scratch}/wh"), Warehouse(spark, f"{scratch}/copies")
+    wh.replace("t", spark.createDataFrame([(1, None), (2, "b"), (2, "b")], "k long, v string"))
+    wh.replace("u", spark.range(100))
+    wh.replace("e", spark.range(0))
+    assert copies.copy_from(wh) == ["e", "t", "u"]
+    wh.replace("t", spark.createDataFrame([(2, "b"), (1, None), (2, "b")], "k long, v string").repartition(3))
+    assert copies.copy_from(wh) == []
+    wh.replace("t", spark.createDataFrame([(1, None), (1, None), (2, "b")], "k long, v string"))
+    assert copies.copy_from(wh) == ["t"]
+    # Damage made up for this test: one file of a copy is cut short.
+    damaged = next(p for p in pathlib.Path(copies.locations()["u"]).glob("part-*") if p.stat().st_size)
+    damaged.write_bytes(damaged.read_bytes()[:100])
+    (damaged.parent / f".{damaged.name}.crc").unlink()
+    assert copies.copy_from(wh) == ["u"]
+    assert {r.table_name: r.rows for r in copies.row_counts().collect()} == {"e": 0, "t": 3, "u": 100}
 
 
 def test_publish_only_when_checks_pass(spark, data_dir, scratch):
     feeds = read_tables(spark, f"{data_dir}/sf0.001")
-    wh = Warehouse(spark, f"{scratch}/wh", database="p_wh")
-    analysis = Warehouse(spark, f"{scratch}/an", database="p_an")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    analysis = Warehouse(spark, f"{scratch}/an")
     analysis.replace("fact_sales", spark.createDataFrame([(1,)], "earlier int"))
     W.build_and_load(spark, feeds, wh, RUN, f"{scratch}/stage")
     rep = W.publish_if_checks_pass(wh, analysis).collect()
