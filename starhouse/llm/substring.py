@@ -120,30 +120,42 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def runs_around(text: str, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of all runs of MIN_WORDS words that hold one of the anchors."""
-    words = _word_hashes(_split(text))
-    starts = np.unique(np.asarray(anchors)[:, None] - np.arange(MIN_WORDS - ANCHOR_WORDS + 1))
-    starts = starts[(starts >= 0) & (starts <= len(words) - MIN_WORDS)]
-    return starts, _run_hashes(words, starts, starts + MIN_WORDS).view(np.int64)
-
-
-def equal_runs(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+def runs_around(anchors: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """First words of all runs of MIN_WORDS words that hold one of the anchors and a word outside the given lines."""
+    runs = np.unique(np.asarray(anchors)[:, None] - np.arange(MIN_WORDS - ANCHOR_WORDS + 1))
+    runs = runs[runs >= 0]
+    edges = np.zeros(max(runs.max() + MIN_WORDS, (starts + sizes).max(initial=0)) + 1, np.int64)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + sizes, -1)
+    inside = np.concatenate([[0], np.cumsum(np.cumsum(edges) > 0)])
+    return runs[inside[runs + MIN_WORDS] - inside[runs] < MIN_WORDS]
+
+
+def equal_runs(texts: DataFrame, anchors: DataFrame, lines: DataFrame) -> DataFrame:
     """Longest runs of words that a smaller document has too, with their place there.
 
     Any run of MIN_WORDS words that two documents share holds an anchor that they
-    share, so looking up the runs around shared anchors misses none.
+    share, so looking up the runs around shared anchors misses none.  Runs inside
+    ``lines``, which are known to repeat, are left out.
     """
 
-    @F.pandas_udf("starts array<int>, contents array<long>")
-    def runs(texts: pd.Series, anchors: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([runs_around(t, a) for t, a in zip(texts, anchors)], columns=["starts", "contents"])
-
-    dealt = anchors.select("content", "document_key", "start").repartition("content")
-    shared = dealt.groupBy("content").agg(F.min("document_key").alias("low"), F.max("document_key").alias("high")).where("low <> high")
-    marked = dealt.join(shared.select("content"), "content").groupBy("document_key").agg(F.collect_set("start").alias("anchors"))
-    around = texts.join(marked, "document_key").select("id", "document_key", runs("text", "anchors").alias("runs"))
-    places = around.select("id", "document_key", F.explode(F.arrays_zip("runs.starts", "runs.contents")).alias("run")).select(
+    @F.pandas_udf("array<int>")
+    def around(anchors: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
+        none = np.empty(0, np.int64)
+        return pd.Series([runs_around(a, none if s is None else s, none if s is None else n) for a, s, n in zip(anchors, starts, sizes)])
+
+    @F.pandas_udf("array<long>")
+    def hashes(texts: pd.Series, starts: pd.Series) -> pd.Series:
+        return pd.Series([_hashes_at(t, s).view(np.int64) for t, s in zip(texts, starts)])
+
+    # Stored first, so that Spark knows their size before it chooses how to join them.
+    shared = anchors.groupBy("content").agg(F.min("document_key").alias("low"), F.max("document_key").alias("high")).where("low <> high")
+    marked = anchors.join(stage(shared.select("content"), "anchors"), "content").groupBy("document_key").agg(F.collect_set("start").alias("anchors"))
+    known = lines.groupBy("document_key").agg(F.collect_list(F.struct("start", "n_words")).alias("lines"))
+    open_runs = marked.join(known, "document_key", "left").select("document_key", around("anchors", "lines.start", "lines.n_words").alias("starts"))
+    open_runs = stage(open_runs.where(F.size("starts") > 0), "open-runs")
+    found = texts.join(open_runs, "document_key").select("id", "document_key", "starts", hashes("text", "starts").alias("contents"))
+    places = found.select("id", "document_key", F.explode(F.arrays_zip("starts", "contents")).alias("run")).where("run.contents is not null").select(
         "id", "document_key", F.col("run.starts").alias("start"), F.col("run.contents").alias("cluster")
     )
     found = _kept_elsewhere(places.repartition("cluster")).repartition("document_key")
@@ -160,6 +172,13 @@ def equal_runs(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     ).drop(*side_by_side[1:], "step")
 
 
+def _hashes_at(text: str, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of MIN_WORDS words from ``starts``, which are in order, that end in the text."""
+    words = _word_hashes(_split(text))
+    starts = starts[: np.searchsorted(starts, len(words) - MIN_WORDS, "right")]
+    return _run_hashes(words, starts, starts + MIN_WORDS)
+
+
 def _kept_elsewhere(places: DataFrame) -> DataFrame:
     """The places whose cluster also occurs in a smaller document, with the occurrence ``kept``."""
     keeps = places.groupBy("cluster").agg(
@@ -209,9 +228,9 @@ def similar_lines(docs: DataFrame, text_column: str, found: DataFrame) -> DataFr
     of copies linear.  Members that this leaves in different components are then
     compared with one another in blocks, so no link of the band is lost.
     """
-    banded = found.where("bands is not null").select("content", F.explode("bands").alias("band")).distinct()
+    banded = found.where("bands is not null").select("content", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b")
-    met = stage(banded.join(shared.select("band", "a"), "band"), "bands")
+    met = stage(banded.join(stage(shared.select("band", "a"), "shared-bands"), "band").distinct(), "bands")
     needed = met.select(F.col("content")).distinct()
     lines = docs.select(F.explode(F.split(text_column, "\n")).alias("line")).select(F.xxhash64("line").alias("content"), "line")
     sets = stage(
@@ -293,8 +312,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     places = lines.drop("bands").join(alike, F.col("content") == F.col("node"), "left").select(
         "id", "document_key", "start", "n_words", "total", F.coalesce("component", "content").alias("cluster")
     )
-    near = _kept_elsewhere(places)
-    equal = equal_runs(_texts(docs, id_column, text_column), found.where("bands is null"))
+    near = stage(_kept_elsewhere(places), "repeated-lines")
+    equal = equal_runs(_texts(docs, id_column, text_column), found.where("bands is null"), near)
     return _in_long_runs(near.unionByName(equal)).select(
         F.col("id").alias(id_column), "document_key", "start", "n_words",
         F.col("kept.id").alias("kept_" + id_column), F.col("kept.start").alias("kept_start"), "cluster",
