@@ -15,8 +15,8 @@ CODE = np.zeros(256, np.int64)
 for _i in range(26):
     CODE[ord("a") + _i] = CODE[ord("A") + _i] = _i + 1
 SIZE = 27
-#: A word counts as known if so many documents have it, and so many of the most frequent ones are kept.
-MIN_DOCUMENTS, MOST_WORDS = 3, 300_000
+#: A word counts as known if so many documents have it.
+MIN_DOCUMENTS = 3
 
 
 def codes(text: str) -> np.ndarray:
@@ -46,8 +46,8 @@ def trigram_model(texts: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def plain_vocabulary(texts: DataFrame) -> set[str]:
-    """Words of three or more letters a to z that stand alone between spaces in several texts of one column.
+def plain_vocabulary(texts: DataFrame) -> DataFrame:
+    """(word): words of three or more letters a to z that stand alone between spaces in several texts of one column.
 
     With MIN_DOCUMENTS texts, a word is known from others than the one it is looked up for.
     """
@@ -59,5 +59,5 @@ def plain_vocabulary(texts: DataFrame) -> set[str]:
                 seen.update({w for w in (w.rstrip(".,;:!?") for w in set(text.lower().split())) if len(w) > 2 and w.isascii() and w.isalpha()})
             yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": object, "n": "int64"})
 
-    known = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
-    return {r["word"] for r in known.orderBy(F.desc("n"), "word").limit(MOST_WORDS).collect()}
+    counts = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= MIN_DOCUMENTS).select("word")

@@ -83,8 +83,8 @@ def pack_documents(
 def place(histogram: Mapping[int, int], capacity: int) -> list[tuple[int, list[int]]]:
     """Packing patterns as (number of packs, lengths in a pack) for a histogram of lengths.
 
-    Placing a length splits at most one pattern and opens at most one, so there
-    are at most two patterns for each distinct length.
+    Placing a length splits at most one pattern and opens at most two, so there
+    are at most three patterns for each distinct length.
     """
     by_room: dict[int, list[tuple[int, list[int]]]] = {}
     for length in sorted(histogram, reverse=True):
@@ -92,8 +92,11 @@ def place(histogram: Mapping[int, int], capacity: int) -> list[tuple[int, list[i
         while left:
             room = max(by_room, default=0)
             if room < length:
-                by_room.setdefault(capacity - length, []).append((left, [length]))
-                break
+                # New packs take as many of the length as fit; the last one takes the rest.
+                fit = min(capacity // length, left)
+                by_room.setdefault(capacity - fit * length, []).append((left // fit, [length] * fit))
+                left %= fit
+                continue
             packs, lengths = by_room[room].pop()
             if not by_room[room]:
                 del by_room[room]

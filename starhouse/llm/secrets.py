@@ -60,13 +60,12 @@ def possible(text: str) -> list[tuple[int, int]]:
     return sorted(named)
 
 
-def describe(text: str, start: int, end: int, words: set[str], model) -> list[float]:
-    """Values of FEATURES for the candidate text[start:end]."""
+def describe(text: str, start: int, end: int, model) -> list[float]:
+    """Values of FEATURES for the candidate text[start:end], not yet covered by any word."""
     value, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 20]
     n = len(value)
     c = codes(f" {value} ")
     beside = re.split(r"[\s\"'=:]+", before.rstrip(" \"'=:"))[-1].lower()
-    runs = re.findall(r"[A-Za-z]{3,}", value)
     return [
         float(n),
         sum(map(str.isdigit, value)) / n,
@@ -74,7 +73,7 @@ def describe(text: str, start: int, end: int, words: set[str], model) -> list[fl
         sum(_kind(a) != _kind(b) for a, b in zip(value, value[1:])) / n,
         -sum(k / n * math.log2(k / n) for k in Counter(value).values()),
         float(model[c[:-2], c[1:-1], c[2:]].mean()),
-        sum(len(r) for r in runs if r.lower() in words) / n,
+        0.0,
         float("/" in value or before.endswith(("/", "\\", "."))),
         float(before.rstrip(" \"'").endswith(("=", ":"))),
         float(before.endswith(("\"", "'"))),
@@ -95,7 +94,6 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         F.col(id_column).alias("id"), document_key(id_column, text_column).alias("document_key"), F.col(text_column).alias("text")
     )
     model = trigram_model(texts.select("text"))
-    words = plain_vocabulary(texts.select("text"))
     kind = docs.schema[id_column].dataType.simpleString()
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,21 +101,30 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
             rows = []
             for doc_id, key, text in zip(frame["id"].astype(object), frame["document_key"], frame["text"]):
                 for start, end in possible(text):
-                    features = describe(text, start, end, words, model)
                     value = text[start:end]
-                    named = NAMED.search(text[max(0, start - 40) : start])
-                    wordlike = features[FEATURES.index("covered")] > 0.6
-                    if ISSUED.fullmatch(value) or (named and len(value) >= CERTAIN_LENGTH and not (wordlike and value.isalpha())):
-                        known = 1
-                    else:
-                        known = 0 if not named and (value.isdigit() or wordlike) else None
-                    rows.append((doc_id, key, start, end - start, features, known))
-            out = pd.DataFrame(rows, columns=["id", "document_key", "start", "length", "features", "certain"])
-            yield out.astype({"id": object, "certain": object}).where(out.notna(), None)
-
-    return texts.mapInPandas(
-        scan, f"id {kind}, document_key long, start int, length int, features array<double>, certain int"
-    ).withColumnRenamed("id", id_column)
+                    runs = [r.lower() for r in re.findall(r"[A-Za-z]{3,}", value)]
+                    named = bool(NAMED.search(text[max(0, start - 40) : start]))
+                    # Its own form makes it certain: 1, unless it may be a plain word: 2.
+                    form = 1 if ISSUED.fullmatch(value) else (2 if value.isalpha() else 1) if named and len(value) >= CERTAIN_LENGTH else 0
+                    rows.append((doc_id, key, start, end - start, describe(text, start, end, model), runs, named, value.isdigit(), form))
+            out = pd.DataFrame(rows, columns=["id", "document_key", "start", "length", "features", "runs", "named", "number", "form"])
+            yield out.astype({"id": object}).assign(id=out["id"].astype(object).where(out["id"].notna(), None))
+
+    described = texts.mapInPandas(
+        scan,
+        f"id {kind}, document_key long, start int, length int, features array<double>, runs array<string>, named boolean, number boolean, form int",
+    )
+    described = stage(described.withColumn("row", F.monotonically_increasing_id()), "described")
+    runs = described.select("row", F.explode("runs").alias("word"))
+    # Only words that stand in a candidate are needed, so the corpus' vocabulary itself is never sent around.
+    words = stage(plain_vocabulary(texts.select("text")).join(runs.select("word").distinct(), "word", "left_semi"), "words")
+    covered = runs.join(words, "word").groupBy("row").agg(F.sum(F.length("word")).alias("letters"))
+    covered = described.join(covered, "row", "left").withColumn("covered", F.coalesce(F.col("letters") / F.col("length"), F.lit(0.0)))
+    wordlike = F.col("covered") > 0.6
+    certain = F.when((F.col("form") == 1) | (F.col("form") == 2) & ~wordlike, 1).when(~F.col("named") & (F.col("number") | wordlike), 0)
+    at = FEATURES.index("covered")
+    features = F.transform("features", lambda x, i: F.when(i == at, F.col("covered")).otherwise(x))
+    return covered.select(F.col("id").alias(id_column), "document_key", "start", "length", features.alias("features"), certain.alias("certain"))
 
 
 def _without_names(known: DataFrame) -> DataFrame:
