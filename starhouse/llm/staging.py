@@ -11,10 +11,13 @@ from starhouse.session import checkpoint_root, new_run_path
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back: computed once, lineage cut.
 
-    The table survives lost executors, unlike a cache or a local checkpoint.
+    The table survives lost executors, unlike a cache or a local checkpoint.  What
+    was shuffled for it is needed no more, and Spark deletes such files once the
+    driver has collected its garbage, so that is asked for here.
     """
     path = new_run_path(df.sparkSession, label)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

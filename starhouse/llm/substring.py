@@ -3,9 +3,9 @@
 Two kinds of paragraph are compared.  Lines are banded by MinHash over five-word
 shingles; lines that collide in a band are joined, and those whose exact Jaccard
 similarity is high enough are clustered by connected components.  Passages are
-also compared word by word, wherever lines begin: short anchors chosen by the text
-itself (the smallest hash of every window) show where documents may agree, and
-around the shared ones every run of MIN_WORDS words is looked up.  Of each cluster
+also compared word by word, wherever lines begin: every run of MIN_WORDS words has
+a short anchor chosen by its own words (the one with the smallest hash), and the runs
+of anchors that several documents have are looked up.  Of each cluster
 the occurrence in the smallest document stays.  Touching matches form one run, and
 only its length decides whether it is long enough to go.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,9 +34,9 @@ MIN_LINE_WORDS = 10
 MIN_WORDS = 30
 #: With 8 bands of 3 rows, 99.7 % of pairs at similarity 0.8 meet in a band, and more above.
 BANDS, BAND_ROWS = 8, 3
-#: Of so many neighbouring anchors one is chosen, so every run of MIN_WORDS words holds a chosen one.
-ANCHOR_WORDS, ANCHOR_WINDOW = 10, 20
-#: Lines of small bands that are compared together, and lines of a large band in one block.
+#: Words of an anchor.
+ANCHOR_WORDS = 10
+#: Texts that are cut together; lines of small bands that are compared together, and lines of a large band in one block.
 TOGETHER, BLOCK = 250, 1000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -58,7 +59,7 @@ def _run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def _word_hashes(split: list[list[bytes]]) -> np.ndarray:
-    return _mix(np.fromiter((zlib.crc32(w) for line in split for w in line), np.uint64) + BASE)
+    return _mix(np.fromiter(map(zlib.crc32, chain.from_iterable(split)), np.uint64) + BASE)
 
 
 def _split(text: str) -> list[list[bytes]]:
@@ -66,48 +67,60 @@ def _split(text: str) -> list[list[bytes]]:
     return [line.encode("utf-8", "replace").lower().split() for line in text.split("\n")]
 
 
-def paragraphs(text: str) -> list[tuple[int, int, int, int, list[int] | None]]:
-    """(first word, words, words of the text, content hash, band hashes) of the text's lines and anchors; anchors have no bands."""
+def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a text is compared by: its lines and its anchors, as columns, and the band hashes of the lines.
+
+    Columns are the first word, words, words of the text, and a content hash.  Every
+    run of MIN_WORDS words belongs to the anchor with the smallest hash inside it; an
+    anchor's first word and words are the first words and number of its runs.
+    """
     split = _split(text)
     sizes = np.array([len(x) for x in split])
     total = int(sizes.sum())
+    lines, anchors, bands = np.empty((4, 0), np.int64), np.empty((4, 0), np.int64), np.empty((0, BANDS), np.int64)
     if total < MIN_LINE_WORDS:
-        return []
+        return lines, anchors, bands
     words = _word_hashes(split)
     first = np.cumsum(sizes) - sizes
     long_lines = np.flatnonzero(sizes >= MIN_LINE_WORDS)
-    found: list[tuple[int, int, int, int, list[int] | None]] = []
     if len(long_lines):
-        lines = text.split("\n")
+        written = text.split("\n")
         at = np.arange(len(words) - SHINGLE_WORDS + 1)
         shingles = np.append(_run_hashes(words, at, at + SHINGLE_WORDS), np.uint64(2**64 - 1))
         edges = np.stack([first[long_lines], (first + sizes)[long_lines] - SHINGLE_WORDS + 1], axis=1).ravel()
-        lows = np.stack([np.minimum.reduceat(_mix(shingles * m), edges)[::2] for m in MULTIPLIERS])
-        bands = _mix((lows.reshape(BANDS, BAND_ROWS, -1) * MULTIPLIERS[None, :BAND_ROWS, None]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None])
-        for i, band in zip(long_lines.tolist(), bands.T.view(np.int64).tolist()):
-            content = xxhash.xxh64_intdigest(lines[i].encode("utf-8", "replace"), 42)
-            found.append((int(first[i]), int(sizes[i]), total, content - (content >> 63 << 64), band))
+        lows = np.stack([np.minimum.reduceat(shingles * m, edges)[::2] for m in MULTIPLIERS])
+        rows = (lows.reshape(BANDS, BAND_ROWS, -1) * MULTIPLIERS[None, :BAND_ROWS, None]).sum(axis=1, dtype=np.uint64)
+        bands = _mix(rows + np.arange(BANDS, dtype=np.uint64)[:, None]).T.view(np.int64)
+        contents = np.array([xxhash.xxh64_intdigest(written[i].encode("utf-8", "replace"), 42) for i in long_lines], np.uint64).view(np.int64)
+        lines = np.stack([first[long_lines], sizes[long_lines], np.full(len(long_lines), total), contents])
     if total >= MIN_WORDS:
         at = np.arange(total - ANCHOR_WORDS + 1)
-        anchors = _run_hashes(words, at, at + ANCHOR_WORDS)
-        windows = np.lib.stride_tricks.sliding_window_view(anchors, ANCHOR_WINDOW)
-        chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-        found += [(a, ANCHOR_WORDS, total, h, None) for a, h in zip(chosen.tolist(), anchors[chosen].view(np.int64).tolist())]
-    return found
+        hashes = _run_hashes(words, at, at + ANCHOR_WORDS)
+        windows = np.lib.stride_tricks.sliding_window_view(hashes, MIN_WORDS - ANCHOR_WORDS + 1)
+        chosen, runs, n_runs = np.unique(windows.argmin(axis=1) + np.arange(len(windows)), return_index=True, return_counts=True)
+        anchors = np.stack([runs, n_runs, np.full(len(chosen), total), hashes[chosen].view(np.int64)])
+    return lines, anchors, bands
 
 
 def _all_paragraphs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Rows of all lines and anchors; anchors have no bands."""
     kind = docs.schema[id_column].dataType.simpleString()
 
+    def rows(frame: pd.DataFrame, found: list[np.ndarray], bands: list) -> pd.DataFrame:
+        of = np.repeat(np.arange(len(frame)), [x.shape[1] for x in found])
+        start, n_words, total, content = np.concatenate(found, axis=1)
+        ids = frame["id"].to_numpy(object)[of]
+        key = frame["document_key"].to_numpy()[of]
+        return pd.DataFrame({"id": ids, "document_key": key, "start": start, "n_words": n_words, "total": total, "content": content, "bands": bands or None})
+
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [
-                (doc_id, key, *p)
-                for doc_id, key, text in zip(frame["id"].astype(object), frame["document_key"], frame["text"])
-                for p in paragraphs(text)
-            ]
-            out = pd.DataFrame(rows, columns=["id", "document_key", "start", "n_words", "total", "content", "bands"])
-            yield out.assign(id=out["id"].astype(object).where(out["id"].notna(), None))
+            frame = frame.assign(id=frame["id"].astype(object).where(frame["id"].notna(), None))
+            for at in range(0, len(frame), TOGETHER):
+                some = frame.iloc[at : at + TOGETHER]
+                lines, anchors, bands = zip(*map(paragraphs, some["text"]))
+                yield rows(some, lines, list(np.concatenate(bands)))
+                yield rows(some, anchors, [])
 
     return _texts(docs, id_column, text_column).mapInPandas(
         cut, f"id {kind}, document_key long, start int, n_words int, total int, content long, bands array<long>"
@@ -120,10 +133,9 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def runs_around(anchors: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """First words of all runs of MIN_WORDS words that hold one of the anchors and a word outside the given lines."""
-    runs = np.unique(np.asarray(anchors)[:, None] - np.arange(MIN_WORDS - ANCHOR_WORDS + 1))
-    runs = runs[runs >= 0]
+def open_runs(first: np.ndarray, n_runs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """First words of the runs of some anchors that hold a word outside the given lines."""
+    runs = np.sort(np.repeat(first, n_runs) + np.arange(n_runs.sum()) - np.repeat(np.cumsum(n_runs) - n_runs, n_runs))
     edges = np.zeros(max(runs.max() + MIN_WORDS, (starts + sizes).max(initial=0)) + 1, np.int64)
     np.add.at(edges, starts, 1)
     np.add.at(edges, starts + sizes, -1)
@@ -134,27 +146,27 @@ def runs_around(anchors: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> n
 def equal_runs(texts: DataFrame, anchors: DataFrame, lines: DataFrame) -> DataFrame:
     """Longest runs of words that a smaller document has too, with their place there.
 
-    Any run of MIN_WORDS words that two documents share holds an anchor that they
-    share, so looking up the runs around shared anchors misses none.  Runs inside
-    ``lines``, which are known to repeat, are left out.
+    A run of MIN_WORDS words that two documents share has the same anchor in both, so
+    looking up the runs of shared anchors misses none.  Runs inside ``lines``, which are
+    known to repeat, are left out.
     """
 
     @F.pandas_udf("array<int>")
-    def around(anchors: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
+    def left_open(first: pd.Series, n_runs: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
         none = np.empty(0, np.int64)
-        return pd.Series([runs_around(a, none if s is None else s, none if s is None else n) for a, s, n in zip(anchors, starts, sizes)])
+        return pd.Series([open_runs(a, b, none if s is None else s, none if s is None else n) for a, b, s, n in zip(first, n_runs, starts, sizes)])
 
     @F.pandas_udf("array<long>")
     def hashes(texts: pd.Series, starts: pd.Series) -> pd.Series:
         return pd.Series([_hashes_at(t, s).view(np.int64) for t, s in zip(texts, starts)])
 
-    # Stored first, so that Spark knows their size before it chooses how to join them.
-    shared = anchors.groupBy("content").agg(F.min("document_key").alias("low"), F.max("document_key").alias("high")).where("low <> high")
-    marked = anchors.join(stage(shared.select("content"), "anchors"), "content").groupBy("document_key").agg(F.collect_set("start").alias("anchors"))
+    dealt = anchors.select("content", "document_key", "start", "n_words").repartition("content")
+    shared = dealt.groupBy("content").agg(F.min("document_key").alias("low"), F.max("document_key").alias("high")).where("low <> high")
+    marked = dealt.join(shared.select("content"), "content").groupBy("document_key").agg(F.collect_set(F.struct("start", "n_words")).alias("runs"))
     known = lines.groupBy("document_key").agg(F.collect_list(F.struct("start", "n_words")).alias("lines"))
-    open_runs = marked.join(known, "document_key", "left").select("document_key", around("anchors", "lines.start", "lines.n_words").alias("starts"))
-    open_runs = stage(open_runs.where(F.size("starts") > 0), "open-runs")
-    found = texts.join(open_runs, "document_key").select("id", "document_key", "starts", hashes("text", "starts").alias("contents"))
+    starts = left_open("runs.start", "runs.n_words", "lines.start", "lines.n_words").alias("starts")
+    wanted = stage(marked.join(known, "document_key", "left").select("document_key", starts).where(F.size("starts") > 0), "runs")
+    found = texts.join(wanted, "document_key").select("id", "document_key", "starts", hashes("text", "starts").alias("contents"))
     places = found.select("id", "document_key", F.explode(F.arrays_zip("starts", "contents")).alias("run")).where("run.contents is not null").select(
         "id", "document_key", F.col("run.starts").alias("start"), F.col("run.contents").alias("cluster")
     )
@@ -228,9 +240,10 @@ def similar_lines(docs: DataFrame, text_column: str, found: DataFrame) -> DataFr
     of copies linear.  Members that this leaves in different components are then
     compared with one another in blocks, so no link of the band is lost.
     """
-    banded = found.where("bands is not null").select("content", F.explode("bands").alias("band"))
+    lines = found.where("bands is not null").groupBy("content").agg(F.first("bands").alias("bands"))
+    banded = lines.select("content", F.explode("bands").alias("band")).repartition("band")
     shared = banded.groupBy("band").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b")
-    met = stage(banded.join(stage(shared.select("band", "a"), "shared-bands"), "band").distinct(), "bands")
+    met = stage(banded.join(shared.select("band", "a"), "band"), "bands")
     needed = met.select(F.col("content")).distinct()
     lines = docs.select(F.explode(F.split(text_column, "\n")).alias("line")).select(F.xxhash64("line").alias("content"), "line")
     sets = stage(
