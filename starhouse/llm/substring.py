@@ -247,7 +247,7 @@ def similar_lines(docs: DataFrame, text_column: str, found: DataFrame) -> DataFr
     needed = met.select(F.col("content")).distinct()
     lines = docs.select(F.explode(F.split(text_column, "\n")).alias("line")).select(F.xxhash64("line").alias("content"), "line")
     sets = stage(
-        lines.join(needed, "content", "left_semi").dropDuplicates(["content"]).select("content", shingle_set(F.col("line")).alias("shingles")),
+        lines.dropDuplicates(["content"]).join(needed, "content", "left_semi").select("content", shingle_set(F.col("line")).alias("shingles")),
         "shingles",
     )
     to_first = _verified(met.select("a", F.col("content").alias("b")).where("a <> b").distinct(), sets)
