@@ -160,9 +160,11 @@ def equal_runs(texts: DataFrame, anchors: DataFrame, lines: DataFrame) -> DataFr
     def hashes(texts: pd.Series, starts: pd.Series) -> pd.Series:
         return pd.Series([_hashes_at(t, s).view(np.int64) for t, s in zip(texts, starts)])
 
-    dealt = anchors.select("content", "document_key", "start", "n_words").repartition("content")
-    shared = dealt.groupBy("content").agg(F.min("document_key").alias("low"), F.max("document_key").alias("high")).where("low <> high")
-    marked = dealt.join(shared.select("content"), "content").groupBy("document_key").agg(F.collect_set(F.struct("start", "n_words")).alias("runs"))
+    # Counted before they are shuffled, and joined without a fixed partitioning, so a very common anchor is spread over tasks.
+    shared = anchors.groupBy("content").agg(F.min("document_key").alias("low"), F.max("document_key").alias("high")).where("low <> high")
+    marked = anchors.join(stage(shared.select("content"), "anchors"), "content").groupBy("document_key").agg(
+        F.collect_set(F.struct("start", "n_words")).alias("runs")
+    )
     known = lines.groupBy("document_key").agg(F.collect_list(F.struct("start", "n_words")).alias("lines"))
     starts = left_open("runs.start", "runs.n_words", "lines.start", "lines.n_words").alias("starts")
     wanted = stage(marked.join(known, "document_key", "left").select("document_key", starts).where(F.size("starts") > 0), "runs")
