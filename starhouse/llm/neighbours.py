@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by inner product over robust-pruned directed graphs.
 
 Vectors are dealt to shards of bounded size.  In each shard nodes enter the graph
-in growing batches: a beam search over the nodes already there proposes
-neighbours, and pruning drops those that a closer kept neighbour leads to, with
-some slack so that long edges survive.  Every query then searches every shard,
-and the best of all shards are kept.
+in growing batches, longest vectors first: a beam search over the nodes already there
+proposes neighbours, and pruning drops those that a closer kept neighbour leads to,
+with some slack so that long edges survive.  Edges join vectors of similar direction,
+whatever their lengths; the search follows them by inner product.  Every query then
+searches every shard, and the best of all shards are kept.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from starhouse.llm.staging import stage
 
 NEIGHBOURS = 20
-#: Vectors per graph, queries per search task, edges per node, beam width, and the slack of pruning.
-SHARD_ROWS, QUERY_ROWS, DEGREE, BEAM, SLACK = 10_000, 20_000, 32, 80, 1.2
+#: Vectors per graph, queries per search task, edges per node, and the slack of pruning.
+SHARD_ROWS, QUERY_ROWS, DEGREE, SLACK = 10_000, 20_000, 32, 1.2
+#: Beam widths: to build a graph, and to search it for queries.
+BEAM, SEARCH_BEAM = 80, 160
 BATCH = 512
 
 
@@ -128,7 +131,9 @@ def nearest(
     kind = vectors.schema[id_column].dataType.simpleString()
 
     def index(group: pd.DataFrame) -> pd.DataFrame:
-        return group.assign(node=range(len(group)), edges=list(build_graph(_augmented(np.stack(group["vector"])))))
+        units, lengths = _directions(np.stack(group["vector"]))
+        order = np.argsort(-lengths, kind="stable")
+        return group.iloc[order].assign(node=range(len(group)), edges=list(build_graph(units[order])))
 
     graphs = stage(
         nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
@@ -155,21 +160,24 @@ def nearest(
     )
 
 
-def _augmented(vectors: np.ndarray) -> np.ndarray:
-    """Vectors with one more component that makes all equally long: then the nearest has the largest inner product."""
-    squares = (vectors**2).sum(axis=1)
-    return np.hstack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]]).astype(np.float32)
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors scaled to length 1, and their lengths relative to the largest component of all."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors / largest
+    lengths = np.sqrt((scaled**2).sum(axis=1))
+    return (scaled / lengths[:, None]).astype(np.float32), lengths * (largest[:, 0] / largest.max())
 
 
 def _search(graph: pd.DataFrame, asked: pd.DataFrame, k: int) -> Iterator[tuple]:
     vectors, edges, ids = np.stack(graph["vector"]), np.stack(graph["edges"]), graph["ids"].tolist()
-    points = _augmented(vectors)
-    norms = (points**2).sum(axis=1)
+    units, lengths = _directions(vectors)
+    points = units * lengths[:, None].astype(np.float32)
+    # Without the points' norms the search's distance is the inner product alone.
+    norms = np.zeros(len(points), np.float32)
     for at in range(0, len(asked), BATCH):
         batch = asked.iloc[at : at + BATCH]
         queries = np.stack(batch["vector"])
-        wanted = np.hstack([queries, np.zeros((len(queries), 1))]).astype(np.float32)
-        nodes, _ = beam_search(points, norms, edges, 0, wanted, max(BEAM, 2 * k))
+        nodes, _ = beam_search(points, norms, edges, 0, _directions(queries)[0], max(SEARCH_BEAM, 2 * k))
         for query_id, query, near in zip(batch["id"], queries, nodes):
             near = near[near >= 0]
             scores = np.einsum("ij,j->i", vectors[near], query)
