@@ -9,6 +9,7 @@ single records are read later.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import io
@@ -26,14 +27,18 @@ from starhouse.session import new_run_path
 
 LEVEL = 6
 INDEX = "archive string, offset long, length long, record_id string"
+#: A revisit record with this profile stands for a payload that an earlier record holds.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Write ``pages`` (page_id, url, html, payload_sha1, refers_to) as gzip archives, one per task; returns their paths.
+def write_archives(pages: DataFrame, folder: str, captured: dt.datetime | None = None) -> DataFrame:
+    """Write ``pages`` (page_id, url, html, payload_sha1, refers_to, refers_to_url) as gzip archives, one per task; returns their paths.
 
-    Rows with ``refers_to`` become revisit records without a payload.  A task that
-    runs again writes another file, and only the files returned count.
+    Rows with ``refers_to`` become revisit records without a payload.  Records are
+    dated ``captured``, by default now.  A task that runs again writes another file,
+    and only the files returned count.
     """
+    date = (captured or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
@@ -42,32 +47,40 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         with system.open_output_stream(name, compression=None) as raw, gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=LEVEL, mtime=0) as out:
             for frame in frames:
                 for row in frame.astype(object).where(frame.notna(), None).itertuples(index=False):
-                    out.write(record(row))
+                    out.write(record(row, date))
         yield pd.DataFrame({"archive": [path]})
 
     return stage(pages.mapInPandas(write, "archive string"), "archives")
 
 
-def record(row) -> bytes:
-    """One WARC record of a page."""
+def record(row, date: str) -> bytes:
+    """One WARC record of a page: its HTTP response, without the payload if another record holds that."""
     payload = (row.html or "").encode("utf-8")
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    first = row.refers_to is None
+    if first:
+        block += payload
     headers = {
-        "WARC-Type": "response" if row.refers_to is None else "revisit",
+        "WARC-Type": "response" if first else "revisit",
         "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Date": date,
         "WARC-Target-URI": " ".join((row.url or "").split()),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(row.payload_sha1)).decode(),
+        "WARC-Profile": None if first else SAME_PAYLOAD,
+        "WARC-Refers-To-Target-URI": None if first else " ".join((row.refers_to_url or "").split()),
+        "WARC-Refers-To-Date": None if first else date,
         "X-Page-ID": row.page_id,
         "X-Payload-Length": len(payload),
         "X-Refers-To-Page": row.refers_to,
-        "Content-Type": "text/html; charset=utf-8",
-        "Content-Length": len(payload) if row.refers_to is None else 0,
+        "Content-Type": "application/http;msgtype=response",
+        "Content-Length": len(block),
     }
     lines = ["WARC/1.1", *(f"{k}: {v}" for k, v in headers.items() if v is not None)]
-    return "\r\n".join(lines).encode("utf-8") + b"\r\n\r\n" + (payload if row.refers_to is None else b"") + b"\r\n\r\n"
+    return "\r\n".join(lines).encode("utf-8") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
-    """(headers, payload, the record's bytes) of each record of an inflated archive."""
+    """(headers, block, the record's bytes) of each record of an inflated archive."""
     while line := stream.readline():
         if not line.strip():
             continue
@@ -76,8 +89,8 @@ def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
             head.append(line)
         fields = (line.decode("utf-8").partition(":") for line in head[1:])
         headers = {name: value.strip() for name, _, value in fields}
-        payload = stream.read(int(headers["Content-Length"]))
-        yield headers, payload, b"".join(head) + b"\r\n" + payload + b"\r\n\r\n"
+        block = stream.read(int(headers["Content-Length"]))
+        yield headers, block, b"".join(head) + b"\r\n" + block + b"\r\n\r\n"
 
 
 def normalise(archives: DataFrame, folder: str) -> DataFrame:
@@ -121,7 +134,8 @@ def read_records(index: DataFrame) -> DataFrame:
                     for offset, length in zip(places["offset"], places["length"]):
                         file.seek(offset)
                         with gzip.GzipFile(fileobj=io.BytesIO(file.read(length))) as member:
-                            headers, payload, _ = next(records(member))
+                            headers, block, _ = next(records(member))
+                        payload = block[block.index(b"\r\n\r\n") + 4 :]
                         digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
                         if headers["WARC-Type"] == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                             raise ValueError(f"{archive} at {offset}: payload does not match its digest")
@@ -140,9 +154,9 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     """
     kind = pages.schema["page_id"].dataType
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("payload_sha1", F.sha1(F.encode("html", "utf-8")))
-    shared = rows.groupBy("payload_sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = rows.groupBy("payload_sha1").agg(F.min("page_id").alias("first"), F.min_by("url", "page_id").alias("first_url"), F.count("*").alias("n")).where("n > 1").drop("n")
     named = rows.join(shared, "payload_sha1", "left").withColumn("refers_to", F.when(F.col("page_id") > F.col("first"), F.col("first")))
-    texts = named.select(F.col("page_id").cast("string"), "url", "html", "payload_sha1", F.col("refers_to").cast("string"))
+    texts = named.select(F.col("page_id").cast("string"), "url", "html", "payload_sha1", F.col("refers_to").cast("string"), F.col("first_url").alias("refers_to_url"))
     folder = new_run_path(pages.sparkSession, "warc")
     found = read_records(normalise(write_archives(texts, f"{folder}/streams"), f"{folder}/members"))
     return found.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")})
