@@ -19,7 +19,7 @@ from starhouse.functions import day_from_text, int_from_text, is_int_text
 from starhouse.functions import fill_missing_text as fill_text
 from starhouse.operators import profile as P
 from starhouse.operators import quality as Q
-from starhouse.operators.dedup import first_per_key
+from starhouse.operators.dedup import first_per_key, latest_per_key
 from starhouse.operators.history import OPEN_END, validity_intervals
 from starhouse.operators.keys import gapless_index
 from starhouse.operators.paging import page
@@ -27,6 +27,7 @@ from starhouse.operators.quantiles import approx_quantiles
 from starhouse.plans import reports as R
 from starhouse.plans import star as S
 from starhouse.plans import warehouse as W
+from starhouse.plans.as_known import with_property_at_landing
 from starhouse.plans.comparables import value_by_comparable_sales
 from starhouse.plans.declared import load_declared
 from starhouse.plans.incremental import add_to_fact, land_newest, newest_rows, yearly_totals_by_version
@@ -41,6 +42,7 @@ from starhouse.sources.files import read_csv_as_text, read_csv_typed, write_csv
 from starhouse.sources.tables import (
     CALENDAR,
     CLASSES,
+    FEED_KEYS,
     FEED_PAGES,
     FEED_TABLES,
     INTERIORS,
@@ -652,6 +654,29 @@ def restore_warehouse_from_pages(spark: SparkSession, folder: str, run_date: dt.
     )
 
 
+def audit_archive_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Property, floor and class records that a restore from the archived pages would lose or change."""
+    found = None
+    for spec in FEEDS:
+        if spec.table == SALES:
+            continue
+        key = FEED_KEYS[spec.table]
+        stored = read_table(spark, folder, spec.table)
+        if "arrival_seq" in stored.columns:
+            stored = latest_per_key(stored, key)
+        pages = read_table(spark, folder, FEED_PAGES).where(F.col("feed") == spec.endpoint)
+        archived = first_per_key(L.restored_feed(pages, spec.fields).where(F.col(key).isNotNull()), [key])
+        part = L.archive_differences(stored, archived, key, spec.fields).select(F.lit(spec.endpoint).alias("feed"), "*")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def sales_as_known_at_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each kept sale with its property's class, lot size and rooms as the feeds held them when it landed."""
+    kept = first_per_key(S.sales_after(read_table(spark, folder, SALES)), ["salesHistoryKey"])
+    return with_property_at_landing(kept, read_table(spark, folder, PROPERTIES), read_table(spark, folder, INTERIORS))
+
+
 # ---- incremental ---------------------------------------------------------
 
 

@@ -226,3 +226,34 @@ def test_warehouse_restored_from_pages(spark, data_dir):
     sales = S.sales_after(parsed).select("salesHistoryKey").distinct().count()
     assert len({r.salesHistoryKey for r in rows}) == sales
     assert any(r.bedroomcnt is not None for r in rows) and any(r.propertyCityName is not None for r in rows)
+
+
+@pytest.mark.parametrize("top", [3, 1000])
+def test_a_date_condition_travels_to_the_feed(spark, scratch, top):
+    """Made-up records: repeated, without day or amount, with offsets and with texts that are no day."""
+    from starhouse.sources.feeds import large_sales_after
+    from starhouse.sources.replay import archive_records
+
+    spark.sparkContext.addPyFile(os.path.join(os.path.dirname(os.path.abspath(__file__)), "flaky_fetch.py"))
+    days = ["2022-12-31T23:30:00-05:00", "2023-01-01", "2023-01-01T00:10:00+05:00", "2024-02-30", "soon", None, "2024-02-29T00:00:00Z", "1999-07-01"]
+    rows = [(i, 7, None, None, "D", amount, day, i) for i, (day, amount) in enumerate((d, a) for d in days for a in (None, 999, 1000, 5000))]
+    records = spark.createDataFrame(rows + rows[4:8], StructType(SALES_FIELDS.fields + [StructField("pos", LongType())]).simpleString().replace("decimal(18,2)", "int"))
+    path = f"{scratch}/records"
+    archive_records(records, path, "saleDate", ["pos"])
+    found = large_sales_after(spark, path, dt.date(2022, 12, 31), 1000, fetch="flaky_fetch:logged_fetch", top=top, stripes=2, retries=0)
+    assert sorted(r.salesHistoryKey for r in found.collect()) == [6, 6, 7, 7, 10, 11, 26, 27]
+    requests = [json.load(open(os.path.join(path + "-log", name))) for name in os.listdir(path + "-log")]
+    assert {r["$filter"] for r in requests} == {"saleDate gt 2022-12-31"}
+    assert {r["$select"] for r in requests} == {"salesHistoryKey,propertyKey,salesTypeCode,saleAmt,saleDate"}
+
+
+def test_records_that_a_restore_would_lose_or_change(spark):
+    from pyspark.sql.types import StringType, StructType
+
+    from starhouse.sources.landing import archive_differences
+
+    fields = StructType().add("k", LongType()).add("text", StringType())
+    stored = spark.createDataFrame([(1, "a"), (2, None), (3, "é"), (4, None), (5, "x")], "k long, text string")
+    archived = spark.createDataFrame([(1, "a"), (2, None), (3, "e"), (4, ""), (6, "x"), (None, "x")], "k long, text string")
+    found = {tuple(r) for r in archive_differences(stored, archived, "k", fields).collect()}
+    assert found == {(3, "different"), (4, "different"), (5, "lost"), (6, "not_stored")}
