@@ -17,6 +17,8 @@ for _i in range(26):
 SIZE = 27
 #: A word counts as known if so many documents have it.
 MIN_DOCUMENTS = 3
+#: A task passes on its counts when it holds so many words.
+WORDS_TOGETHER = 500_000
 
 
 def codes(text: str) -> np.ndarray:
@@ -46,6 +48,20 @@ def trigram_model(texts: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
+class _PlainWords(dict):
+    """The word each token is, without punctuation behind it, or "" for what is no plain word; worked out once a token."""
+
+    def __missing__(self, token: str) -> str:
+        word = token.rstrip(".,;:!?")
+        self[token] = word if len(word) > 2 and word.isascii() and word.isalpha() else ""
+        return self[token]
+
+
+def _counted(seen: Counter) -> pd.DataFrame:
+    seen.pop("", None)
+    return pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": object, "n": "int64"})
+
+
 def plain_vocabulary(texts: DataFrame) -> DataFrame:
     """(word): words of three or more letters a to z that stand alone between spaces in several texts of one column.
 
@@ -53,11 +69,14 @@ def plain_vocabulary(texts: DataFrame) -> DataFrame:
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, plain = Counter(), _PlainWords()
         for frame in frames:
-            seen = Counter()
             for text in frame.iloc[:, 0].dropna():
-                seen.update({w for w in (w.rstrip(".,;:!?") for w in set(text.lower().split())) if len(w) > 2 and w.isascii() and w.isalpha()})
-            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": object, "n": "int64"})
+                seen.update({plain[token] for token in set(text.lower().split())})
+            if max(len(seen), len(plain)) > WORDS_TOGETHER:
+                yield _counted(seen)
+                seen, plain = Counter(), _PlainWords()
+        yield _counted(seen)
 
     counts = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= MIN_DOCUMENTS).select("word")

@@ -25,6 +25,8 @@ from starhouse.llm.staging import document_key, stage
 
 #: Runs of key characters with a digit, or values assigned to a name.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}|(?<=[=:]\s\")[^\s\"]{8,}|(?<=[=:])[^\s\"=:/]{8,}")
+#: Every candidate holds a digit or follows one of these signs, so texts without them, which are most, need no further search.
+NEEDED = re.compile(r"[0-9=:]")
 #: Names that a secret is assigned to, and key formats of well-known services.
 NAME = r"(?i:passw(?:or)?d|secret|token|api[_-]?key|access[_-]?key|credential)s?[\"']?\s*[=:]\s*"
 NAMED = re.compile(NAME + r"[\"']?$")
@@ -50,7 +52,9 @@ def _kind(char: str) -> int:
 
 def possible(text: str) -> list[tuple[int, int]]:
     """Start and end of every candidate; a value after a secret's name is one candidate as a whole."""
-    named = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)]
+    if not NEEDED.search(text):
+        return []
+    named = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)] if "=" in text or ":" in text else []
     spans = sorted(named)
     starts = [start for start, _ in spans]
     for m in CANDIDATE.finditer(text):

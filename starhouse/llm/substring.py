@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.components import connected_components
-from starhouse.llm.staging import document_key, stage
+from starhouse.llm.staging import document_key, stage, staged_tables
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -162,12 +162,14 @@ def equal_runs(texts: DataFrame, anchors: DataFrame, lines: DataFrame) -> DataFr
 
     # Counted before they are shuffled, and joined without a fixed partitioning, so a very common anchor is spread over tasks.
     shared = anchors.groupBy("content").agg(F.min("document_key").alias("low"), F.max("document_key").alias("high")).where("low <> high")
-    marked = anchors.join(stage(shared.select("content"), "anchors"), "content").groupBy("document_key").agg(
-        F.collect_set(F.struct("start", "n_words")).alias("runs")
-    )
     known = lines.groupBy("document_key").agg(F.collect_list(F.struct("start", "n_words")).alias("lines"))
     starts = left_open("runs.start", "runs.n_words", "lines.start", "lines.n_words").alias("starts")
-    wanted = stage(marked.join(known, "document_key", "left").select("document_key", starts).where(F.size("starts") > 0), "runs")
+    with staged_tables() as tables:
+        marked = anchors.join(stage(shared.select("content"), "anchors"), "content").groupBy("document_key").agg(
+            F.collect_set(F.struct("start", "n_words")).alias("runs")
+        )
+        wanted = stage(marked.join(known, "document_key", "left").select("document_key", starts).where(F.size("starts") > 0), "runs")
+        tables.keep_last()
     found = texts.join(wanted, "document_key").select("id", "document_key", "starts", hashes("text", "starts").alias("contents"))
     places = found.select("id", "document_key", F.explode(F.arrays_zip("starts", "contents")).alias("run")).where("run.contents is not null").select(
         "id", "document_key", F.col("run.starts").alias("start"), F.col("run.contents").alias("cluster")
@@ -321,14 +323,18 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts and those under MIN_LINE_WORDS words have none; NULL ids sort first.
     Other columns are not read.
     """
-    found = stage(_all_paragraphs(docs, id_column, text_column), "paragraphs")
-    lines = found.where("bands is not null")
-    alike = similar_lines(docs, text_column, lines)
-    places = lines.drop("bands").join(alike, F.col("content") == F.col("node"), "left").select(
-        "id", "document_key", "start", "n_words", "total", F.coalesce("component", "content").alias("cluster")
-    )
-    near = stage(_kept_elsewhere(places), "repeated-lines")
-    equal = equal_runs(_texts(docs, id_column, text_column), found.where("bands is null"), near)
+    with staged_tables() as tables:
+        found = stage(_all_paragraphs(docs, id_column, text_column), "paragraphs")
+        lines = found.where("bands is not null")
+        with staged_tables() as steps:
+            alike = similar_lines(docs, text_column, lines)
+            places = lines.drop("bands").join(alike, F.col("content") == F.col("node"), "left").select(
+                "id", "document_key", "start", "n_words", "total", F.coalesce("component", "content").alias("cluster")
+            )
+            near = stage(_kept_elsewhere(places), "repeated-lines")
+            steps.keep_last()
+        equal = equal_runs(_texts(docs, id_column, text_column), found.where("bands is null"), near)
+        tables.keep_last(2)  # the repeated lines and the runs to look up
     return _in_long_runs(near.unionByName(equal)).select(
         F.col("id").alias(id_column), "document_key", "start", "n_words",
         F.col("kept.id").alias("kept_" + id_column), F.col("kept.start").alias("kept_start"), "cluster",

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starhouse.llm.staging import stage, staged_tables
 from starhouse.llm import bpe, components, neighbours, packing, pages, quality, secrets, simhash, substring, toxicity, warc
 
 RNG = random.Random(3)
@@ -319,3 +320,33 @@ def test_keys_without_a_name_are_secrets(spark):
     rows += [(200 + i, f"{prose(9)} {RNG.randrange(10**15, 10**16)} {prose(9)}", None) for i in range(40)]
     found = {r.doc_id for r in secrets.find_secrets(spark.createDataFrame(rows, DOC)).collect()}
     assert len(found & set(range(100, 140))) >= 38 and found >= set(range(60)) and not found & set(range(200, 240))
+
+
+def test_texts_without_digits_or_signs_are_not_searched_for_secrets(monkeypatch):
+    class Unused:
+        def finditer(self, text):
+            raise AssertionError("searched")
+
+    monkeypatch.setattr(secrets, "ASSIGNED", Unused())
+    assert secrets.possible("at key12345678901 now") == [(3, 17)]
+    monkeypatch.setattr(secrets, "CANDIDATE", Unused())
+    assert secrets.possible("no secret token here") == []
+
+
+def test_tables_staged_on_the_way_are_deleted(spark, docs):
+    """Only the repeated lines and the runs to look up are read by the result."""
+    with staged_tables() as tables:
+        found = substring.drop_repeated_passages(docs)
+        assert len(tables._tables) == 2
+        kept = stage(found, "cut").count()
+        tables.keep_last()
+    (left, path), = tables._tables
+    assert left.count() == kept and os.path.isdir(path)
+
+
+def test_words_are_counted_once_a_text(spark, monkeypatch):
+    from starhouse.llm import letters
+
+    monkeypatch.setattr(letters, "WORDS_TOGETHER", 2)
+    texts = spark.createDataFrame([("Red, red blue x1 of",), ("red. blue green",), ("RED! it's",), (None,)], "text string")
+    assert [r.word for r in letters.plain_vocabulary(texts).collect()] == ["red"]
