@@ -257,3 +257,17 @@ def test_records_that_a_restore_would_lose_or_change(spark):
     archived = spark.createDataFrame([(1, "a"), (2, None), (3, "e"), (4, ""), (6, "x"), (None, "x")], "k long, text string")
     found = {tuple(r) for r in archive_differences(stored, archived, "k", fields).collect()}
     assert found == {(3, "different"), (4, "different"), (5, "lost"), (6, "not_stored")}
+
+
+def test_a_request_reads_only_the_stored_pages_beside_its_own(spark, scratch):
+    """Made-up archive of 40 pages, stored in no order."""
+    from starhouse.sources import replay, rest
+
+    pages = [(10 * (i * 7 % 40), 200, f"[{i * 7 % 40}]") for i in range(40)]
+    replay.archive_pages(spark.createDataFrame(pages, "page_skip long, http_status int, body string"), f"{scratch}/pages")
+    groups, lows, highs = rest._stored_groups(f"{scratch}/pages")
+    beside = [i for i in range(len(groups)) if lows[i] <= 130 <= highs[i]]
+    assert [groups[i].row_groups[0].num_rows for i in beside] == [replay.PAGES_TOGETHER]
+    assert rest.archive_fetch(f"{scratch}/pages", {"$skip": "130"}) == (200, "[13]")
+    assert rest.archive_fetch(f"{scratch}/pages", {"$skip": "135"}) == (404, "")
+    assert rest.archive_fetch(f"{scratch}/pages", {"$skip": "400"}) == (200, "[]")
