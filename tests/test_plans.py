@@ -3,6 +3,7 @@
 from starhouse.plans.jobs import Inputs
 from starhouse.plans import reports as R
 from starhouse.plans import star as S
+from starhouse.plans import valuation as V
 
 
 def _plan(df) -> str:
@@ -33,3 +34,12 @@ def test_reports_have_no_python_udfs(spark, data_dir):
     ):
         plan = _plan(df)
         assert "EvalPython" not in plan
+
+
+def test_price_estimates_are_not_dealt_by_split(spark, data_dir):
+    """There are only two splits, so one task would get most sales."""
+    inp = Inputs(spark, f"{data_dir}/sf0.001")
+    features = V.price_features(inp.sales, *map(inp.table, ("properties", "property_classes", "dwelling_interiors")))
+    estimates = V.estimate_prices(V.train_price_model(features, max_iter=1, max_depth=2), features)
+    plan = estimates._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [split" not in plan and "BroadcastHashJoin [split" in plan
