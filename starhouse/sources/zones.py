@@ -3,8 +3,8 @@
 A run writes each feed as JSON Lines to ``<root>/landing/<yyyy-MM-dd>/<feed>``
 and the same rows to ``<root>/working/<yyyy-MM-dd>/<feed>``.  NULL fields are
 written (``ignoreNullFields=false``) so that all-NULL columns survive, and the
-feed's ``arrival_seq`` is stored with each record.  JSON Lines splits across
-tasks, unlike one JSON array per object.  A same-day rerun overwrites that
+feed's ``arrival_seq`` is stored with each record.  Files are compressed with gzip
+and hold a bounded number of records, so a feed is read by many tasks.  A same-day rerun overwrites that
 day's folders; other days are never touched.
 """
 
@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 LANDING = "landing"
 WORKING = "working"
+#: One task reads a compressed file, so files stay small.
+RECORDS_PER_FILE = 1_000_000
 
 
 def zone_path(root: str, zone: str, run_date: dt.date | str, feed: str | None = None) -> str:
@@ -28,8 +30,8 @@ def zone_path(root: str, zone: str, run_date: dt.date | str, feed: str | None =
 
 
 def write_zone(df: DataFrame, path: str) -> None:
-    """Write records as JSON Lines, keeping NULL fields, replacing the folder."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Write records as compressed JSON Lines, keeping NULL fields, replacing the folder."""
+    df.write.mode("overwrite").options(ignoreNullFields="false", compression="gzip", maxRecordsPerFile=RECORDS_PER_FILE).json(path)
 
 
 def read_zone(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

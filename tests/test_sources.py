@@ -271,3 +271,14 @@ def test_a_request_reads_only_the_stored_pages_beside_its_own(spark, scratch):
     assert rest.archive_fetch(f"{scratch}/pages", {"$skip": "130"}) == (200, "[13]")
     assert rest.archive_fetch(f"{scratch}/pages", {"$skip": "135"}) == (404, "")
     assert rest.archive_fetch(f"{scratch}/pages", {"$skip": "400"}) == (200, "[]")
+
+
+def test_zones_are_compressed_in_files_of_bounded_size(spark, scratch, monkeypatch):
+    from starhouse.sources import zones
+
+    monkeypatch.setattr(zones, "RECORDS_PER_FILE", 100)
+    rows = spark.range(1000).selectExpr("id", "repeat('word ', 20) AS text", "CAST(NULL AS INT) AS nothing").coalesce(1)
+    zones.write_zone(rows, f"{scratch}/zone")
+    files = [os.path.join(scratch, "zone", f) for f in os.listdir(f"{scratch}/zone") if f.startswith("part-")]
+    assert len(files) == 10 and sum(map(os.path.getsize, files)) < 20_000
+    assert sorted(map(tuple, zones.read_zone(spark, f"{scratch}/zone", rows.schema).collect())) == sorted(map(tuple, rows.collect()))
