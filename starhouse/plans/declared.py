@@ -115,7 +115,7 @@ def load_declared(warehouse: Warehouse, star: Mapping[str, DataFrame], staging:
                     too_long = too_long | F.coalesce(F.length(f.name) > TEXT_LIMIT, F.lit(False))
             reason = F.when(F.col(key).isNull(), "null_key").when(too_long, "too_long")
             # Written first, so that row ids stay the same.
-            conform(rows, schema).withColumns({"reason": reason, "row_id": F.monotonically_increasing_id()}).write.parquet(f"{staging}/{name}")
+            conform(rows, schema).withColumns({"reason": reason, "row_id": F.monotonically_increasing_id()}).write.option("compression", "zstd").parquet(f"{staging}/{name}")
             checked = warehouse.spark.read.parquet(f"{staging}/{name}")
             chosen = checked.where("reason is null").groupBy(key).agg(F.min("row_id").alias("row_id"))
             checked = checked.join(chosen.select("row_id", F.lit(True).alias("chosen")), "row_id", "left")

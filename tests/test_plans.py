@@ -1,5 +1,7 @@
 """Plan checks: lookups broadcast, no Python UDFs, no data-sized single-partition exchange."""
 
+from starhouse.operators.dedup import latest_per_key
+from starhouse.operators.keys import gapless_index
 from starhouse.plans.jobs import Inputs
 from starhouse.plans import reports as R
 from starhouse.plans import star as S
@@ -43,3 +45,17 @@ def test_price_estimates_are_not_dealt_by_split(spark, data_dir):
     estimates = V.estimate_prices(V.train_price_model(features, max_iter=1, max_depth=2), features)
     plan = estimates._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [split" not in plan and "BroadcastHashJoin [split" in plan
+
+
+def test_newest_rows_stay_where_they_are_for_a_step_by_key(spark, data_dir):
+    sales = Inputs(spark, f"{data_dir}/sf0.001").sales
+    plan = latest_per_key(sales, "salesHistoryKey").groupBy("salesHistoryKey").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_numbering_the_fact_stores_only_its_columns(spark, data_dir, monkeypatch):
+    inp = Inputs(spark, f"{data_dir}/sf0.001")
+    numbered = []
+    monkeypatch.setattr(S, "gapless_index", lambda df, order, name, start=0: numbered.append(df.columns) or gapless_index(df, order, name, start))
+    inp.fact()
+    assert "sale_day" not in numbered[-1]
