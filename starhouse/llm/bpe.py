@@ -22,6 +22,8 @@ from starhouse.llm import tokens
 LEAF_CHARS = 65_536
 #: Tokens at either end of a window that must be those of the sides before it is accepted.
 AGREE = 4
+#: Texts of a batch that are in memory as Python strings and token lists at once.
+TEXTS_TOGETHER = 256
 
 
 def encode(
@@ -39,8 +41,9 @@ def encode(
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokens.load(tokenizer_dir)
         for batch in batches:
-            ids = [bpe.encode(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(ids)], ["id", "token_ids"])
+            for rows in few_at_a_time(batch):
+                ids = [bpe.encode(t) for t in rows.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([rows.column("id"), _lists(ids)], ["id", "token_ids"])
 
     def halve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         special = list(tokens.load(tokenizer_dir).special)
@@ -130,6 +133,12 @@ def _character_end(ids: np.ndarray, at: int, bpe: tokens.ByteBpe) -> int:
     return at
 
 
+def few_at_a_time(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in order, in slices that share its memory."""
+    for start in range(0, batch.num_rows, TEXTS_TOGETHER):
+        yield batch.slice(start, TEXTS_TOGETHER)
+
+
 def _lists(ids: list[np.ndarray]) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
     values = np.concatenate(ids).astype(np.int32) if ids else np.empty(0, np.int32)

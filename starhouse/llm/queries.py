@@ -29,10 +29,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
     ids = bpe.encode(_documents(spark, folder), "doc_id", "text")
+    # Written as one text at once: an array of strings would take many times the memory of the ids.
+    decimal_ids = F.translate(F.to_json("token_ids"), "[]", "")
     return ids.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
     )
 

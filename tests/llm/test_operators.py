@@ -8,11 +8,12 @@ import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starhouse.llm.staging import stage, staged_tables
-from starhouse.llm import bpe, components, neighbours, packing, pages, quality, secrets, simhash, substring, toxicity, warc
+from starhouse.llm import bpe, components, neighbours, packing, pages, quality, queries, secrets, simhash, substring, toxicity, warc
 
 RNG = random.Random(3)
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zu".split()
@@ -60,6 +61,20 @@ def test_bpe_equals_the_tokenizers_library(docs):
         assert r.token_ids == library.encode(text, add_special_tokens=False).ids and r.back == text
 
 
+def test_large_batches_are_encoded_a_few_texts_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"id": range(1000), "text": ["a"] * 1000})
+    parts = list(bpe.few_at_a_time(batch))
+    assert max(p.num_rows for p in parts) <= 256 and pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+
+
+def test_round_trip_digests(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    ids = {r.doc_id: r.token_ids for r in bpe.encode(spark.read.parquet(f"{tmp_path}/documents.parquet"), "doc_id", "text").collect()}
+    for r in queries.bpe_round_trip(spark, str(tmp_path)).collect():
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids[r.doc_id])), TEXTS[r.doc_id] or "")]
+        assert [r.n_tokens, r.ids_sha256, r.decoded_sha256] == [len(ids[r.doc_id]), *digests]
+
+
 def test_packing_places_every_id_once(docs, empty):
     found = packing.pack_documents(docs, capacity=64).collect()
     taken = {}
