@@ -1,13 +1,14 @@
 """Main text of web pages, found with a style tree merged from each site's pages.
 
-The pages of a host are merged into one tree of element paths.  A node's
+All pages of a host are merged into one tree of element paths.  A node's
 presentation (the tags inside its blocks) and its content (their text) each have
-an entropy over the site: what looks and reads the same everywhere is template.
-Texts that recur in low-importance branches are removed from every page, except
-inside a marked article, as are branches whose tag or
-class names them as menu, advert, form or the like.  A class never removes the
-branch with most of the page's article.  Where a page marks its article, only that
-part counts.
+an entropy over the site: what looks and reads the same everywhere is
+unimportant.  The importance of a branch is that of the blocks below it.
+
+Tags and names (nav, footer, ad, ...) and a place beside a marked article only hint
+that a branch surrounds the article.  The tree decides: such a branch is template
+unless it holds most of the important text of the pages that have it.  Elsewhere,
+texts that recur at unimportant nodes are template, except inside a marked article.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ import re
 import zlib
 from collections.abc import Iterator
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.llm.staging import stage
+
 #: A node is template if seen at least so often on its site with less than this share of the possible entropy.
 MIN_SEEN, MIN_IMPORTANCE = 10, 0.1
 #: A site with more than one in so many of all pages is split into slices of about that size.
@@ -37,9 +40,13 @@ MARKUP = re.compile(
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+DIGITS = re.compile(r"\d+")
+PARAGRAPH, FORM = re.compile(r"/p(?:\.[^/]*)?$"), re.compile(r"/form(?:[./]|$)")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-NOT_ARTICLE = set("nav footer aside form button select dialog iframe object menu head".split())
+NOT_ARTICLE = set("nav footer aside button select dialog iframe object menu head".split())
 ARTICLE = {"article", "main"}
+#: Starts the name of a branch whose blocks lie beside their page's marked article.
+BESIDE = "beside "
 #: Words in class, id and role that name a part around the article.
 AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
@@ -51,20 +58,21 @@ AROUND = re.compile(
 
 @dataclass(frozen=True)
 class Block:
-    """Text between two block-level tags: its element path, the tags inside it, and whether it may be main text."""
+    """Text between two block-level tags: its element path, the tags inside it, and what hints at its role."""
 
     path: str
     style: str
     text: str
+    #: Inside an element that by its tag holds no article.
     around: bool
     in_article: bool
-    #: Numbers of the elements above it whose class, id or role names a part around the article.
-    named: tuple[int, ...] = ()
+    #: Branches above it that may surround the article, by tag, by name or by their place.
+    hints: tuple[str, ...] = ()
 
 
 def blocks(page: str) -> list[Block]:
     """The page's non-empty blocks in order, white space made single and character references decoded."""
-    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
+    stack: list[tuple[str, str, bool, bool, tuple[str, ...]]] = [("", "", False, False, ())]
     found: list[Block] = []
     pieces: list[str] = []
     style: list[str] = []
@@ -72,8 +80,8 @@ def blocks(page: str) -> list[Block]:
     def close_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            _, path, around, in_article, named = stack[-1]
-            found.append(Block(path, " ".join(dict.fromkeys(style)), text, around, in_article, named))
+            _, path, around, in_article, hints = stack[-1]
+            found.append(Block(path, " ".join(dict.fromkeys(style)), text, around, in_article, hints))
         pieces.clear()
         style.clear()
 
@@ -98,44 +106,45 @@ def blocks(page: str) -> list[Block]:
             if depth:
                 del stack[depth:]
             continue
-        if stack[-1][0] == "p" or (tag == stack[-1][0] and tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
+        if stack[-1][0] in ("p", "head") or (tag == stack[-1][0] and tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
             stack.pop()
         names = _names(match["attributes"])
-        _, path, around, in_article, named = stack[-1]
-        page_header = tag == "header" and not in_article
-        around = around or tag in NOT_ARTICLE or page_header
-        if tag not in ("html", "body", *ARTICLE) and AROUND.search(names):
-            named = (*named, at)
-        stack.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", around, in_article or tag in ARTICLE, named))
+        _, path, around, in_article, hints = stack[-1]
+        path = f"{path}/{tag}.{DIGITS.sub('0', names)}" if names else f"{path}/{tag}"
+        by_tag = tag in NOT_ARTICLE or (tag == "header" and not in_article)
+        if by_tag or tag == "form" or (tag not in ("html", "body", *ARTICLE) and AROUND.search(names)):
+            hints = (*hints, path)
+        stack.append((tag, path, around or by_tag, in_article or tag in ARTICLE, hints))
     pieces.append(page[at:])
     close_block()
-    return _without_named(found)
+    if any(b.in_article and not b.around for b in found):
+        found = [b if b.in_article else Block(b.path, b.style, b.text, b.around, False, (*b.hints, BESIDE + b.path)) for b in found]
+    return found
 
 
-def _without_named(found: list[Block]) -> list[Block]:
-    """The blocks, those in named branches marked as around the article unless the branch holds most of its text."""
+def article_share(found: list[Block]) -> tuple[Counter, int]:
+    """Characters of what is likely the page's article under each hinted branch, and in all."""
     text = [b for b in found if not b.around]
     text = [b for b in text if b.in_article] or text
-    text = [b for b in text if re.search(r"/p(?:\.[^/]*)?$", b.path)] or text
-    held = Counter()
+    text = [b for b in text if PARAGRAPH.search(b.path)] or [b for b in text if b.in_article or not FORM.search(b.path)]
+    held = Counter(dict.fromkeys((h for b in found for h in b.hints), 0))
     for b in text:
-        held.update(dict.fromkeys(b.named, len(b.text)))
-    most = sum(len(b.text) for b in text) / 2
-    return [replace(b, around=True) if any(held[n] <= most for n in b.named) else b for b in found]
+        held.update(dict.fromkeys(b.hints, len(b.text)))
+    return held, sum(len(b.text) for b in text)
 
 
 def _names(attributes: str) -> str:
     return " ".join("".join(x) for x in NAMES.findall(attributes)) if attributes else ""
 
 
-def mark(block: Block) -> int:
-    """Signed 64-bit hash of a block's path and text."""
-    value = xxhash.xxh64_intdigest(f"{block.path}\n{block.text}".encode("utf-8", "replace"))
+def mark(path: str, text: str = "") -> int:
+    """Signed 64-bit hash of a block's path and text, or of a branch's path."""
+    value = xxhash.xxh64_intdigest(f"{path}\n{text}".encode("utf-8", "replace"))
     return value - (value >> 63 << 64)
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Recurring blocks at unimportant paths of each site: host, templates (array of block marks).  ``pages`` has host and html.
+    """What is template on each site: host, templates (array of marks of branches and of blocks).  ``pages`` has host and html.
 
     Counts are summed before any site's rows meet, so a site with most of the
     pages is no heavier than its number of different blocks.
@@ -143,30 +152,46 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     def nodes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [
-                (host, b.path, kind, value)
-                for host, page in zip(frame["host"], frame["html"])
-                for b in blocks(page)
-                if not b.around and not b.in_article
-                for kind, value in (("style", zlib.crc32(b.style.encode())), ("content", mark(b)))
-            ]
-            yield pd.DataFrame(rows, columns=["host", "path", "kind", "value"])
-
-    counts = pages.mapInPandas(nodes, "host string, path string, kind string, value long").groupBy("host", "path", "kind", "value").count()
+            seen, held, whole = Counter(), Counter(), Counter()
+            for host, page in zip(frame["host"], frame["html"]):
+                found = blocks(page)
+                for b in found:
+                    seen[host, b.path, "style", zlib.crc32(b.style.encode())] += 1
+                    seen[host, b.path, "content", mark(b.path, b.text)] += 1
+                share, length = article_share(found)
+                for branch, n in share.items():
+                    key = host, branch, "branch", mark(branch)
+                    seen[key] += 1
+                    held[key] += n
+                    whole[key] += length
+            yield pd.DataFrame([(*k, n, held[k], whole[k]) for k, n in seen.items()], columns=["host", "path", "kind", "value", "count", "held", "whole"])
+
+    found = pages.mapInPandas(nodes, "host string, path string, kind string, value long, count long, held long, whole long")
+    sums = (F.sum(c).alias(c) for c in ("count", "held", "whole"))
+    counts = stage(found.groupBy("host", "path", "kind", "value").agg(*sums), "style_tree")
     n = F.sum("count")
     entropy = 1 - F.sum(F.col("count") * F.log("count")) / (n * F.log(n))
-    importance = counts.groupBy("host", "path", "kind").agg(n.alias("seen"), F.when(n > 1, entropy).otherwise(1.0).alias("importance"))
-    template = (F.max("importance") < MIN_IMPORTANCE) & (F.max("seen") >= MIN_SEEN)
-    paths = importance.groupBy("host", "path").agg(template.alias("template")).where("template").select("host", "path")
-    recurring = counts.where("kind = 'content' and count > 1").join(paths, ["host", "path"])
-    return recurring.groupBy("host").agg(F.collect_list("value").alias("templates"))
+    kinds = counts.where("kind != 'branch'").groupBy("host", "path", "kind").agg(n.alias("seen"), F.when(n > 1, entropy).otherwise(1.0).alias("importance"))
+    paths = kinds.groupBy("host", "path").agg(F.max("seen").alias("seen"), F.max("importance").alias("importance"))
+
+    # Every branch above a node: /html, /html/body, ...
+    steps = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(2), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/"))
+    below = paths.where("path != ''").select("host", F.explode(F.array_append(above, F.concat(F.lit(BESIDE), "path"))).alias("path"), "seen", "importance")
+    branches = below.groupBy("host", "path").agg((F.sum(F.col("seen") * F.col("importance")) / F.sum("seen")).alias("importance"))
+    hinted = counts.where("kind = 'branch'").join(branches, ["host", "path"], "left")
+    around = hinted.where(F.coalesce("importance", F.lit(1.0)) * F.col("held") <= F.col("whole") / 2)
+
+    same = paths.where((F.col("importance") < MIN_IMPORTANCE) & (F.col("seen") >= MIN_SEEN)).select("host", "path")
+    recurring = counts.where("kind = 'content' and count > 1").join(same, ["host", "path"])
+    templates = around.select("host", "value").unionByName(recurring.select("host", "value"))
+    return templates.groupBy("host").agg(F.collect_list("value").alias("templates"))
 
 
 def main_text(page: str, templates: set[int]) -> str:
     """The article's blocks joined by spaces.  If a site repeats its only article everywhere, that is still its text."""
-    found = [b for b in blocks(page) if not b.around]
-    found = [b for b in found if b.in_article] or found
-    return " ".join(b.text for b in [b for b in found if b.in_article or mark(b) not in templates] or found)
+    found = [b for b in blocks(page) if not any(mark(h) in templates for h in b.hints)]
+    return " ".join(b.text for b in [b for b in found if b.in_article or mark(b.path, b.text) not in templates] or found)
 
 
 def extract(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -187,7 +212,8 @@ def extract(pages: DataFrame, url_column: str = "url", html_column: str = "html"
     n = F.coalesce("slices", F.lit(1))
     dealt = rows.join(sites, "host", "left").withColumn("slice", F.pmod(F.xxhash64("row"), n))
     trees = tree.join(sites, "host", "left").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
-    found = dealt.drop("slices").join(trees.drop("slices"), ["host", "slice"], "left")
+    # Stored first, so that Spark knows their size and moves no pages if the trees are small.
+    found = dealt.drop("slices").join(stage(trees.drop("slices"), "templates"), ["host", "slice"], "left")
     return found.select("row.*", article("html", "templates").alias("text"))
 
 

@@ -266,6 +266,18 @@ def test_only_recurring_text_outside_articles_is_template(spark):
     assert all(found[i] == f"Dish {i} Ingredients Take {i}" for i in range(12)) and found[400] == "Own title Own text"
 
 
+def test_style_tree_decides_what_surrounds_the_article(spark):
+    """Made-up sites: one repeats a sidebar longer than its articles, the others lack a closing head or lie within a form."""
+    side = '<nav>Menu {0}</nav><div class="sidebar"><p>We repeat this long text about ourselves beside every single article.</p></div>'
+    rows = [(i, "http://a.example/", f"<body>{side}<div><p>Own text {{0}}</p></div>".format(i)) for i in range(12)]
+    rows += [(20, "http://b.example/", "<head><meta charset=utf-8><title>t</title><body><p>No end of head</p>")]
+    rows += [(21, "http://c.example/", "<body><form><p>Text within a form</p><button>Send</button></form>"), (22, "http://d.example/", "<form>Name</form>")]
+    site = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in pages.extract(site).collect()}
+    assert found == {i: f"Own text {i}" for i in range(12)} | {20: "No end of head", 21: "Text within a form", 22: ""}
+    assert pages.main_text(rows[3][2], set()).startswith("Menu 3 We repeat")
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(3, "http://a", "<p>same"), (1, "http://b", "<p>same"), (2, None, None), (4, "http://ü", "é\r\n\r\n" * 9), (None, "http://c", "<p>same")]
     found = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
