@@ -259,7 +259,7 @@ def test_records_that_a_restore_would_lose_or_change(spark):
     assert found == {(3, "different"), (4, "different"), (5, "lost"), (6, "not_stored")}
 
 
-def test_a_request_reads_only_the_stored_pages_beside_its_own(spark, scratch):
+def test_a_request_reads_only_the_stored_pages_beside_its_own(spark, scratch, monkeypatch):
     """Made-up archive of 40 pages, stored in no order."""
     from starhouse.sources import replay, rest
 
@@ -271,6 +271,9 @@ def test_a_request_reads_only_the_stored_pages_beside_its_own(spark, scratch):
     assert rest.archive_fetch(f"{scratch}/pages", {"$skip": "130"}) == (200, "[13]")
     assert rest.archive_fetch(f"{scratch}/pages", {"$skip": "135"}) == (404, "")
     assert rest.archive_fetch(f"{scratch}/pages", {"$skip": "400"}) == (200, "[]")
+    # Whether a missing page is the feed's end is known without another look at the files.
+    monkeypatch.setattr(rest, "stored_dataset", None)
+    assert rest.archive_fetch(f"{scratch}/pages", {"$skip": "135"}) == (404, "")
 
 
 def test_zones_are_compressed_in_files_of_bounded_size(spark, scratch, monkeypatch):
