@@ -119,9 +119,12 @@ def load_declared(warehouse: Warehouse, star: Mapping[str, DataFrame], staging:
             checked = warehouse.spark.read.parquet(f"{staging}/{name}")
             chosen = checked.where("reason is null").groupBy(key).agg(F.min("row_id").alias("row_id"))
             checked = checked.join(chosen.select("row_id", F.lit(True).alias("chosen")), "row_id", "left")
-            loaded = new.put(name, checked.where("chosen").select(*schema.names))
-            refused = checked.where("chosen is null").select(*schema.names, F.coalesce("reason", F.lit("repeated_key")).alias("reason"))
-            refused = new.put(f"{name}_refused", refused)
+            # Stored with the verdict, so that loaded and refused rows are not each joined anew.
+            verdict = F.when(F.col("chosen").isNull(), F.coalesce("reason", F.lit("repeated_key")))
+            checked.select(*schema.names, verdict.alias("reason")).write.option("compression", "zstd").parquet(f"{staging}/{name}_checked")
+            checked = warehouse.spark.read.parquet(f"{staging}/{name}_checked")
+            loaded = new.put(name, checked.where("reason is null").select(*schema.names))
+            refused = new.put(f"{name}_refused", checked.where("reason is not null").select(*schema.names, "reason"))
             reasons = loaded.select(F.lit("loaded").alias("reason")).unionByName(refused.select("reason"))
             part = reasons.agg(
                 F.count(F.lit(1)).alias("offered"),

@@ -262,6 +262,23 @@ def test_declared_tables_are_created_once(spark, scratch):
         assert t.count() == 0 and [f.name for f in t.schema] == schema.fieldNames()
 
 
+def test_declared_load_joins_rows_once(spark, scratch, monkeypatch):
+    """Made-up classes with a NULL key, a repeated one and a text over the limit; the stores receive finished rows."""
+    from starhouse.plans.declared import load_declared
+    from starhouse.sources.catalog import Change, Warehouse
+
+    plans, put = [], Change.put
+    monkeypatch.setattr(Change, "put", lambda self, name, df: plans.append(df._jdf.queryExecution().toString()) or put(self, name, df))
+    rows = [(1, "A", "a"), (1, "B", "b"), (2, "C", "c"), (None, "D", "d"), (3, "E", "e" * 256)]
+    classes = spark.createDataFrame(rows, "propertyClassTypeKey long, propertyClassTypeCode string, propertyClassTypeDsc string")
+    warehouse = Warehouse(spark, f"{scratch}/declared")
+    found = load_declared(warehouse, {"dim_property_class": classes}, f"{scratch}/staging").collect()
+    assert [tuple(r) for r in found] == [("dim_property_class", 5, 2, 1, 1, 1)]
+    assert len(plans) == 2 and not any("Join" in p for p in plans)
+    refused = {r.reason: r.propertyClassTypeKey for r in warehouse.read("dim_property_class_refused").collect()}
+    assert refused == {"repeated_key": 1, "null_key": None, "too_long": 3}
+
+
 def test_conform_adds_declared_columns_as_null(spark, data_dir):
     from starhouse.operators.quality import conform
     from starhouse.plans.declared import DIM_PROPERTY_DECLARED
