@@ -333,8 +333,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
             )
             near = stage(_kept_elsewhere(places), "repeated-lines")
             steps.keep_last()
-        equal = equal_runs(_texts(docs, id_column, text_column), found.where("bands is null"), near)
-        tables.keep_last(2)  # the repeated lines and the runs to look up
+        with staged_tables() as steps:
+            equal = equal_runs(_texts(docs, id_column, text_column), found.where("bands is null"), near)
+            tables.keep_last()  # the repeated lines; the runs to look up are in a table of their own
+            equal = stage(equal, "equal-runs")  # here, so that its shuffles are gone before the result is used
+            steps.keep_last()
     return _in_long_runs(near.unionByName(equal)).select(
         F.col("id").alias(id_column), "document_key", "start", "n_words",
         F.col("kept.id").alias("kept_" + id_column), F.col("kept.start").alias("kept_start"), "cluster",

@@ -361,7 +361,7 @@ def test_texts_without_digits_or_signs_are_not_searched_for_secrets(monkeypatch)
 
 
 def test_tables_staged_on_the_way_are_deleted(spark, docs):
-    """Only the repeated lines and the runs to look up are read by the result."""
+    """Only the repeated lines and the equal runs are read by the result."""
     with staged_tables() as tables:
         found = substring.drop_repeated_passages(docs)
         assert len(tables._tables) == 2
@@ -371,6 +371,21 @@ def test_tables_staged_on_the_way_are_deleted(spark, docs):
     assert left.count() == kept and os.path.isdir(path)
 
 
+def test_passages_are_looked_up_before_texts_are_cut(docs):
+    """What is left on disk for the result is found passages, so texts are not shuffled for two purposes at once."""
+    with staged_tables() as tables:
+        substring.drop_repeated_passages(docs)
+    assert ["kept" in left.columns for left, _ in tables._tables] == [True, True]
+
+
+def test_good_documents_are_kept_without_a_copy_of_their_texts(docs):
+    with staged_tables() as tables:
+        kept = quality.keep_good(docs)
+    assert tables._tables and not any("text" in left.schema.simpleString() for left, _ in tables._tables)
+    good = quality.judge(docs, keep=["doc_id", "text"]).where("kept").select("doc_id", "text")
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(map(tuple, good.collect()))
+
+
 def test_words_are_counted_once_a_text(spark, monkeypatch):
     from starhouse.llm import letters
 
